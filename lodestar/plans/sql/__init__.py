@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each file is named after the job whose result it states, and reads the stored
+tables (``order_line_extract``, ``src_order``, ...) as views of those names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to reference SQL text, for every ``.sql`` file in this package."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
