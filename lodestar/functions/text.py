@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 
 def clean_label(col: Column | str) -> Column:
-    """Trim edge spaces and capitalise each space-separated word.
-
-    ``trim`` removes only the space character, so tabs stay; ``initcap``
-    lower-cases the text and upper-cases the first character after each space.
-    ``EMEA`` becomes ``Emea`` and ``o'NEIL`` becomes ``O'neil``. NULL stays NULL.
+    """Trim edge spaces, lower-case, then upper-case the first character of each word.
+
+    Words are split at single spaces only, so tabs stay inside words and double
+    spaces survive as an empty word. ``trim`` removes only the space character.
+    Case mapping is Unicode's, independent of locale: ``EMEA`` becomes ``Emea``,
+    ``o'NEIL`` becomes ``O'neil``. Spark's ``initcap`` is not used because it
+    title-cases the original first character instead of the lower-cased one,
+    which differs for letters such as the dotted capital I. NULL stays NULL.
     """
-    return F.initcap(F.trim(F.col(col) if isinstance(col, str) else col))
+    text = F.col(col) if isinstance(col, str) else col
+    words = F.split(F.lower(F.trim(text)), " ", -1)
+    capitalised = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), w.substr(F.lit(2), F.length(w))))
+    return F.when(text.isNotNull(), F.concat_ws(" ", capitalised))
 
 
 def clean_header_name(name: str) -> str:

@@ -9,6 +9,7 @@ both survive the round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -23,14 +24,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+# Read marker for a quoted empty field, so it is not confused with an unquoted empty field (NULL).
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV files with a declared schema; the header must name the declared columns.
 
     ``multiLine`` lets quoted fields hold line breaks; each file is then read by
-    one task, which suits folders written one file per partition.
+    one task, which suits folders written one file per partition. An unquoted
+    empty field reads as NULL and a quoted one (``""``) as the empty string.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
-        .options(**_COMMON, multiLine="true", enforceSchema="false", mode="FAILFAST")
+        .options(**_COMMON, multiLine="true", enforceSchema="false", mode="FAILFAST", emptyValue=_EMPTY_MARK)
         .csv(path)
     )
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
