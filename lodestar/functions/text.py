@@ -14,14 +14,24 @@ def clean_label(col: Column | str) -> Column:
     Case mapping is Unicode's, independent of locale: ``EMEA`` becomes ``Emea``,
     ``o'NEIL`` becomes ``O'neil``. Spark's ``initcap`` is not used because it
     title-cases the original first character instead of the lower-cased one,
-    which differs for letters such as the dotted capital I. NULL stays NULL.
+    which differs for letters such as the dotted capital I. A first letter whose
+    upper case would be several letters stays as it is. NULL stays NULL.
     """
     text = F.col(col) if isinstance(col, str) else col
     words = F.split(F.lower(F.trim(text)), " ", -1)
-    capitalised = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), w.substr(F.lit(2), F.length(w))))
+    capitalised = F.transform(words, lambda w: F.concat(_upper_one(F.substring(w, 1, 1)), w.substr(F.lit(2), F.length(w))))
     return F.when(text.isNotNull(), F.concat_ws(" ", capitalised))
 
 
+def _upper_one(ch: Column) -> Column:
+    """Upper case of one character, kept as is when it would expand (``ß`` would become ``SS``).
+
+    Keeping one character per character makes cleaning idempotent.
+    """
+    up = F.upper(ch)
+    return F.when(F.length(up) == 1, up).otherwise(ch)
+
+
 def clean_header_name(name: str) -> str:
     """Lower-case a column name and turn each space into one underscore."""
     return name.lower().replace(" ", "_")

@@ -391,7 +391,8 @@ _CONFLICT_PAIRS = [("order_id", a) for a in ("order_date", "ship_date", "ship_mo
     [("country", a) for a in ("region", "market")]
 NATURAL_KEY_CONFLICTS = "\nUNION ALL\n".join(
     f"SELECT '{k}' AS key_column, {k} AS key_value, '{a}' AS attribute, count(DISTINCT CAST({a} AS VARCHAR)) "
-    f"AS n_values, count(*) AS n_lines, arg_min(CAST({a} AS VARCHAR), line_no) AS first_value "
+    f"AS n_values, count(*) AS n_lines, "
+    f"(array_agg(CAST({a} AS VARCHAR) ORDER BY line_no, CAST({a} AS VARCHAR) NULLS FIRST))[1] AS first_value "
     f"FROM order_line_extract WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(DISTINCT CAST({a} AS VARCHAR)) > 1"
     for k, a in _CONFLICT_PAIRS
 )

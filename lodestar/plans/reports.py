@@ -32,17 +32,20 @@ def product_totals(order: DataFrame, details: DataFrame, product: DataFrame) ->
         product["id"].alias("product_pk"),
         product["product_id"],
         product["name"].alias("product_name"),
+        product["subcategory_fk"],
         per_product["n_lines"],
         per_product["total_profit"],
     )
 
 
-_PROFIT_ORDER = (F.col("total_profit").desc(), F.col("product_id").asc(), F.col("product_pk").asc())
+def _profit_order() -> tuple:
+    """Most profitable first; ties by product code, then product id."""
+    return F.col("total_profit").desc(), F.col("product_id").asc(), F.col("product_pk").asc()
 
 
 def ranked_product_totals(order: DataFrame, details: DataFrame, product: DataFrame) -> DataFrame:
     """:func:`product_totals` with ``rank`` 1..n by profit, then product code, then id."""
-    return dense_keys(product_totals(order, details, product), _PROFIT_ORDER, "rank").select(
+    return dense_keys(product_totals(order, details, product), _profit_order(), "rank").select(
         "product_pk", "product_id", "product_name", "n_lines", "total_profit", "rank"
     )
 
@@ -54,7 +57,7 @@ def top_products(order: DataFrame, details: DataFrame, product: DataFrame, n: in
     """
     return (
         product_totals(order, details, product)
-        .orderBy(*_PROFIT_ORDER)
+        .orderBy(*_profit_order())
         .limit(n)
         .select("product_id", "product_name", "total_profit")
     )
@@ -64,18 +67,21 @@ def latest_orders(order: DataFrame, customer: DataFrame, n: int = 30) -> DataFra
     """The ``n`` newest order headers with their customer's name, segment and state.
 
     Headers whose customer is missing are left out. Ties on the date resolve by
-    order code, then header id; ``rank`` is the 1-based position.
+    order code, then header id (then customer id, should a customer id repeat);
+    ``rank`` is the 1-based position.
     """
     joined = order.join(customer, order["customer_fk"] == customer["id"]).select(
         order["id"].alias("_order_pk"),
         order["order_id"],
         order["order_date"],
         order["ship_date"],
+        customer["id"].alias("_customer_pk"),
         customer["name"].alias("customer_name"),
         customer["segment"],
         customer["state"],
     )
-    ranking = (F.col("order_date").desc(), F.col("order_id").asc(), F.col("_order_pk").asc())
+    ranking = (F.col("order_date").desc(), F.col("order_id").asc(), F.col("_order_pk").asc(),
+               F.col("_customer_pk").asc())
     top = joined.orderBy(*ranking).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank"),
@@ -101,12 +107,11 @@ def top_per_category(
     sub = subcategory.select(F.col("id").alias("_sub_id"), F.col("category_fk").alias("_category_fk"))
     cat = category.select(F.col("id").alias("_cat_id"), F.col("name").alias("_cat_name"))
     placed = (
-        totals.join(product.select(F.col("id").alias("_pid"), "subcategory_fk"), F.col("product_pk") == F.col("_pid"))
-        .join(sub, F.col("subcategory_fk") == F.col("_sub_id"), "left")
+        totals.join(sub, F.col("subcategory_fk") == F.col("_sub_id"), "left")
         .join(cat, F.col("_category_fk") == F.col("_cat_id"), "left")
         .withColumn("category", clean_label("_cat_name"))
     )
-    window = Window.partitionBy("category").orderBy(*_PROFIT_ORDER)
+    window = Window.partitionBy("category").orderBy(*_profit_order())
     return (
         placed.withColumn("rank", F.row_number().over(window).cast("int"))
         .where(F.col("rank") <= n)

@@ -22,18 +22,19 @@ def _fact_totals(fact: DataFrame, key: str) -> DataFrame:
     )
 
 
-_MEASURES = (
-    F.sum("n").cast("bigint").alias("n_lines"),
-    F.sum("s").cast("double").alias("sales"),
-    F.sum("p").cast("double").alias("profit"),
-)
+def _measures() -> tuple:
+    return (
+        F.sum("n").cast("bigint").alias("n_lines"),
+        F.sum("s").cast("double").alias("sales"),
+        F.sum("p").cast("double").alias("profit"),
+    )
 
 
 def calendar_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Sales and profit by month, quarter, year and in total, dated by the order date."""
     per_day = _fact_totals(fact, "date_tk")
     dated = per_day.join(dim_date.select("date_tk", "year", "quarter", "month"), "date_tk")
-    out = rollup_levels(dated, ["year", "quarter", "month"], ["month", "quarter", "year", "total"], _MEASURES)
+    out = rollup_levels(dated, ["year", "quarter", "month"], ["month", "quarter", "year", "total"], _measures())
     return out.select("level", F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
                       F.col("month").cast("int").alias("month"), "n_lines", "sales", "profit")
 
@@ -43,7 +44,7 @@ def geography_rollup(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     per_customer = _fact_totals(fact, "customer_tk")
     placed = per_customer.join(dim_customer.select("customer_tk", "country", "region", "state"), "customer_tk")
     out = rollup_levels(placed, ["country", "region", "state", "customer_tk"],
-                        ["customer", "state", "region", "country", "total"], _MEASURES)
+                        ["customer", "state", "region", "country", "total"], _measures())
     return out.select("level", "country", "region", "state", F.col("customer_tk").cast("bigint"), "n_lines",
                       "sales", "profit")
 
@@ -53,7 +54,7 @@ def product_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     per_product = _fact_totals(fact, "product_tk")
     placed = per_product.join(dim_product.select("product_tk", "category", "subcategory"), "product_tk")
     out = rollup_levels(placed, ["category", "subcategory", "product_tk"],
-                        ["product", "subcategory", "category", "total"], _MEASURES)
+                        ["product", "subcategory", "category", "total"], _measures())
     return out.select("level", "category", "subcategory", F.col("product_tk").cast("bigint"), "n_lines", "sales",
                       "profit")
 
