@@ -76,7 +76,7 @@ def default_load_ts(order: DataFrame) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
-def _first_version(load_ts: dt.datetime) -> list[Column]:
+def first_version(load_ts: dt.datetime) -> list[Column]:
     return [
         F.lit(1).cast("int").alias("version"),
         F.lit(load_ts).cast("timestamp").alias("date_from"),
@@ -156,7 +156,7 @@ def customer_dimension(customer: DataFrame, country: DataFrame, load_ts: dt.date
     order = [F.col("country").asc_nulls_first(), F.col("state").asc_nulls_first(),
              F.col("customer_name").asc_nulls_first()]
     keyed = dense_keys(groups, order, "customer_tk")
-    return keyed.select("customer_tk", *_first_version(load_ts), "customer_id", "customer_name", "segment",
+    return keyed.select("customer_tk", *first_version(load_ts), "customer_id", "customer_name", "segment",
                         "state", "country", "region", "market")
 
 
@@ -166,7 +166,7 @@ def product_dimension(product: DataFrame, subcategory: DataFrame, category: Data
     flat = product_hierarchy(product, subcategory, category)
     keyed = dense_keys(flat, ["product_pk"], "product_tk")
     return keyed.select(
-        "product_tk", *_first_version(load_ts),
+        "product_tk", *first_version(load_ts),
         F.col("product_pk").cast("string").alias("product_id"),
         clean_label("name").alias("product_name"),
         clean_label("subcategory").alias("subcategory"),
@@ -181,7 +181,7 @@ def code_dimension(codes: DataFrame, prefix: str, load_ts: dt.datetime) -> DataF
     """
     named = codes.select(F.col("id").alias(f"{prefix}_id"), clean_label("name").alias(f"{prefix}_name"))
     keyed = dense_keys(named, [f"{prefix}_name", f"{prefix}_id"], f"{prefix}_tk", bounded=True)
-    return keyed.select(f"{prefix}_tk", *_first_version(load_ts), f"{prefix}_id", f"{prefix}_name")
+    return keyed.select(f"{prefix}_tk", *first_version(load_ts), f"{prefix}_id", f"{prefix}_name")
 
 
 def order_dimension(order: DataFrame) -> DataFrame:

@@ -137,3 +137,24 @@ def test_empty_extract_gives_empty_typed_tables(spark):
     star = build_star(empty, LOAD_TS)
     assert all(t.count() == 0 for t in star.values())
     assert star["fact_sales"].schema["sales"].dataType.simpleString() == "float"
+
+
+def test_increment_extends_keys_without_touching_loaded_rows(spark, lines):
+    from lodestar.plans.increment import normalise_increment, star_increment
+
+    main = lines.where(F.col("line_no") <= 6)
+    later = lines.where(F.col("line_no") > 6)
+    model = normalise(main)
+    star = build_star(model, LOAD_TS)
+    new = normalise_increment(model, later)
+    extended = {name: model[name].unionByName(new[name]) for name in model}
+    added = star_increment(star, extended, new, LOAD_TS)
+    full = {name: star[name].unionByName(added[name]) for name in star}
+    for name, key in (("dim_customer", "customer_tk"), ("dim_order", "order_tk"), ("fact_sales", "fact_sales_tk")):
+        keys = sorted(r[0] for r in full[name].select(key).collect())
+        assert keys == list(range(1, len(keys) + 1))
+    assert rows(new["customer"], "id", "name") == [(4, "cy o'NEIL"), (5, " Cy O'Neil "), (6, "Di Wu")]
+    assert rows(new["order"], "order_id", "id") == [("A-5", 4), ("A-6", 5), ("A-7", 6)]
+    # Line 9 repeats line 3 of the loaded order A-2; it is added to that order.
+    assert new["order_details"].count() == 4
+    assert full["fact_sales"].count() == 7
