@@ -359,6 +359,15 @@ SELECT * FROM (SELECT line_no, order_id, {_date('order_date')} AS order_date, {_
 WHERE order_date IS NOT NULL AND ship_date IS NOT NULL
 """
 
+STREAM_EXTRACT_INGEST = f"""
+SELECT line_no, order_id, {_date('order_date')} AS order_date, {_date('ship_date')} AS ship_date, ship_mode,
+       customer_name, segment, state, country, market, region, product_id, category, sub_category, product_name,
+       {_amount('sales')} AS sales, CAST(quantity AS INTEGER) AS quantity, CAST(discount AS DECIMAL(18,4)) AS discount,
+       CAST(profit AS DECIMAL(18,4)) AS profit, CAST(shipping_cost AS DECIMAL(18,4)) AS shipping_cost,
+       order_priority, CAST(year AS INTEGER) AS year
+FROM order_line_extract
+"""
+
 _LABELS = ("ship_mode", "customer_name", "segment", "state", "country", "market", "region", "category",
            "sub_category", "order_priority")
 CLEAN_LABELS = "\nUNION ALL\n".join(
