@@ -71,23 +71,49 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _per_column(df.agg(*aggs), df.columns, {"n_null": "bigint"}).select("column_name", "n_null")
 
 
+def _stacked_values(df: DataFrame) -> DataFrame:
+    """(position, value as text) for every non-missing cell; floats are normalised so equal numbers give equal text."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), _present(df, c).cast("string").alias("value"))
+        for i, c in enumerate(df.columns)
+    ])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
+
+
+def _distinct_per_position(df: DataFrame) -> DataFrame:
+    """Exact distinct non-missing values per column position.
+
+    Cells are stacked as narrow (position, text) pairs and de-duplicated by one
+    grouped aggregation (combined map-side), then counted per position. Within
+    a column every value has one text form, so counting texts counts values.
+    """
+    pairs = _stacked_values(df).distinct()
+    return pairs.groupBy("position").agg(F.count(F.lit(1)).alias("n_distinct"))
+
+
+def _with_all_positions(df: DataFrame, counts: DataFrame, field: str) -> DataFrame:
+    positions = df.sparkSession.createDataFrame(list(enumerate(df.columns, start=1)), "position int, column_name string")
+    return positions.join(counts, "position", "left").select(
+        "position", "column_name", F.coalesce(F.col(field), F.lit(0)).cast("bigint").alias(field))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-missing values per column; text compares exactly, numbers by value."""
-    aggs = [F.count_distinct(_present(df, c)).alias(f"n_distinct_{i}") for i, c in enumerate(df.columns)]
-    return _per_column(df.agg(*aggs), df.columns, {"n_distinct": "bigint"}).select("column_name", "n_distinct")
+    return _with_all_positions(df, _distinct_per_position(df), "n_distinct").select("column_name", "n_distinct")
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-missing values per column.
 
-    One pass with no shuffle of values. With ``rsd=0.01`` a 5% error is five
-    standard errors away; the sketches merge by register maximum, so the result
-    does not depend on row order or partitioning.
+    Cells are stacked as (position, text) pairs and sketched per position: one
+    pass, and only one small sketch per column and task crosses the shuffle.
+    With ``rsd=0.01`` a 5% error is five standard errors away (and small
+    cardinalities are counted almost exactly); sketches merge by register
+    maximum, so the result does not depend on row order or partitioning.
     """
-    aggs = [F.approx_count_distinct(_present(df, c), rsd).alias(f"n_distinct_est_{i}") for i, c in enumerate(df.columns)]
-    return _per_column(df.agg(*aggs), df.columns, {"n_distinct_est": "double"}).select(
-        "column_name", "n_distinct_est"
-    )
+    sketches = _stacked_values(df).groupBy("position").agg(
+        F.approx_count_distinct("value", rsd).alias("n_distinct_est"))
+    counted = _with_all_positions(df, sketches, "n_distinct_est")
+    return counted.select("column_name", F.col("n_distinct_est").cast("double").alias("n_distinct_est"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,13 +131,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "value", "n", F.col("rank").cast("int").alias("rank"))
 
 
-def column_roles(df: DataFrame) -> DataFrame:
-    """Each column's role: 'temporal', 'quantitative' or 'qualitative'.
-
-    A text column is temporal when at least 90% of its non-NULL values parse as
-    day-first dates; a column is quantitative when its type is numeric or when at
-    least 90% of its text values read as numbers once commas are removed.
-    """
+def _role_aggregates(df: DataFrame) -> list[Column]:
     aggs = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
@@ -121,7 +141,10 @@ def column_roles(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(reads_as_number(c)).alias(f"numbers_{i}"))
         else:
             aggs += [F.lit(0).alias(f"dates_{i}"), F.lit(0).alias(f"numbers_{i}")]
-    one = df.agg(*aggs)
+    return aggs
+
+
+def _role_columns(df: DataFrame) -> list[Column]:
     roles = []
     for i, f in enumerate(df.schema.fields):
         present, dates, numbers = F.col(f"present_{i}"), F.col(f"dates_{i}"), F.col(f"numbers_{i}")
@@ -134,19 +157,35 @@ def column_roles(df: DataFrame) -> DataFrame:
             .otherwise(F.lit("qualitative"))
         )
         roles.append(role.alias(f"role_{i}"))
-    return _per_column(one.select(*roles), df.columns, {"role": "string"}).select("column_name", "role")
+    return roles
+
+
+def column_roles(df: DataFrame) -> DataFrame:
+    """Each column's role: 'temporal', 'quantitative' or 'qualitative'.
+
+    A text column is temporal when at least 90% of its non-NULL values parse as
+    day-first dates; a column is quantitative when its type is numeric or when at
+    least 90% of its text values read as numbers once commas are removed.
+    """
+    one = df.agg(*_role_aggregates(df))
+    return _per_column(one.select(*_role_columns(df)), df.columns, {"role": "string"}).select("column_name", "role")
 
 
 def column_report(df: DataFrame) -> DataFrame:
-    """Position, stored type, missing values, distinct values and role of every column."""
-    schema = schema_table(df)
-    nulls = null_counts(df)
-    distinct = distinct_counts(df)
-    roles = column_roles(df)
-    return (
-        schema.join(nulls, "column_name").join(distinct, "column_name").join(roles, "column_name")
-        .select("position", "column_name", "data_type", "n_null", "n_distinct", "role")
-    )
+    """Position, stored type, missing values, distinct values and role of every column.
+
+    Two passes: one aggregation for missing values and roles, one stacked
+    de-duplication for the distinct counts.
+    """
+    aggs = [F.count_if(_missing(df, c)).alias(f"n_null_{i}") for i, c in enumerate(df.columns)]
+    one = df.agg(*aggs, *_role_aggregates(df))
+    per_column = one.select(*[F.col(f"n_null_{i}") for i in range(len(df.columns))], *_role_columns(df))
+    report = _per_column(per_column, df.columns, {"n_null": "bigint", "role": "string"})
+    distinct = _with_all_positions(df, _distinct_per_position(df), "n_distinct").select("position", "n_distinct")
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    data_type = F.create_map(*[F.lit(x) for kv in types.items() for x in kv])
+    return report.join(distinct, "position").select(
+        "position", "column_name", data_type[F.col("column_name")].alias("data_type"), "n_null", "n_distinct", "role")
 
 
 def readiness(df: DataFrame, min_rows: int = 15000, min_columns: int = 20, max_missing_share: float = 0.05) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions import parse_amount, parse_day_first
-from lodestar.operators.keys import dense_keys, first_row_per_key, first_seen_keys
+from lodestar.operators.keys import dense_keys, first_row_per_key, first_seen_keys, rank_within
 from lodestar.sources.tables import read_extract
 
 NORMALISED_TABLES = (
@@ -28,10 +28,23 @@ def countries(lines: DataFrame) -> DataFrame:
     return first.select(F.col("line_no").alias("id"), F.col("country").alias("name"), "region", "market")
 
 
+def code_tables(lines: DataFrame, columns: tuple[str, ...]) -> dict[str, DataFrame]:
+    """For each column, its distinct raw texts (compared exactly) with ids in first-seen order.
+
+    All columns are stacked and numbered in one distributed pass, each column's
+    ids starting at 1.
+    """
+    stacked = lines.select("line_no", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).alias("name")) for c in columns
+    ])).alias("_kv")).select("line_no", "_kv.*").where(F.col("name").isNotNull())
+    first = stacked.groupBy("_column", "name").agg(F.min("line_no").alias("_first"))
+    ranked = rank_within(first, ["_column"], ["_first", "name"], "id")
+    return {c: ranked.where(F.col("_column") == c).select("id", "name") for c in columns}
+
+
 def code_table(lines: DataFrame, column: str) -> DataFrame:
     """Distinct raw texts of ``column``, compared exactly, with ids in first-seen order."""
-    present = lines.where(F.col(column).isNotNull())
-    return first_seen_keys(present, [column], "line_no").select("id", F.col(column).alias("name"))
+    return code_tables(lines, (column,))[column]
 
 
 def subcategories(lines: DataFrame, category: DataFrame) -> DataFrame:
@@ -75,24 +88,38 @@ def customers(lines: DataFrame, country: DataFrame) -> DataFrame:
     )
 
 
-def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_priority: DataFrame) -> DataFrame:
-    """Order headers from each order code's first line, dropped when that line's dates do not parse.
-
-    Deduplication comes before the date check, so a bad first line removes the
-    order even if later lines are valid. The customer is found by name alone
-    (largest id wins); ``year`` is copied from the line, not derived.
-    """
+def _first_order_lines(lines: DataFrame) -> DataFrame:
+    """Each order code's first line with its dates parsed, dropped when either date does not parse."""
     first = first_row_per_key(
         lines.where(F.col("order_id").isNotNull()), ["order_id"], "line_no",
         ["order_date", "ship_date", "year", "customer_name", "ship_mode", "order_priority"],
     )
-    dated = first.select(
+    return first.select(
         "line_no", "order_id",
         parse_day_first("order_date").alias("order_date"),
         parse_day_first("ship_date").alias("ship_date"),
         F.col("year").cast("int").alias("year"),
         "customer_name", "ship_mode", "order_priority",
     ).where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
+
+
+def kept_order_codes(lines: DataFrame) -> DataFrame:
+    """The order codes that get an order header (column ``order_id``), without numbering them.
+
+    Whether a line is placed depends only on this set and its product code, so
+    rejects and reconciliations need no ids.
+    """
+    return _first_order_lines(lines).select("order_id")
+
+
+def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_priority: DataFrame) -> DataFrame:
+    """Order headers from each order code's first line, dropped when that line's dates do not parse.
+
+    Deduplication comes before the date check, so a bad first line removes the
+    order even if later lines are valid. The customer is found by name alone
+    (largest id wins); ``year`` is copied from the line, not derived.
+    """
+    dated = _first_order_lines(lines)
     cust = _last_id_by_name(customer)
     sm = ship_mode.select(F.col("id").alias("_sm_id"), F.col("name").alias("_sm_name"))
     op = order_priority.select(F.col("id").alias("_op_id"), F.col("name").alias("_op_name"))
@@ -131,7 +158,10 @@ def order_lines(lines: DataFrame, order: DataFrame, product: DataFrame) -> DataF
 
 
 def rejected_lines(lines: DataFrame, order: DataFrame) -> DataFrame:
-    """Lines that give no order-line row, with the reason: a missing order before a missing product."""
+    """Lines that give no order-line row, with the reason: a missing order before a missing product.
+
+    ``order`` needs only its ``order_id`` column: the order table, or :func:`kept_order_codes`.
+    """
     known = order.select(F.col("order_id").alias("_order_code"))
     flagged = lines.join(known, lines["order_id"] == known["_order_code"], "left")
     reason = (
@@ -146,9 +176,8 @@ def rejected_lines(lines: DataFrame, order: DataFrame) -> DataFrame:
 def normalise(lines: DataFrame) -> dict[str, DataFrame]:
     """All nine tables of the order model, parents before children."""
     country = countries(lines)
-    ship_mode = code_table(lines, "ship_mode")
-    order_priority = code_table(lines, "order_priority")
-    category = code_table(lines, "category")
+    codes = code_tables(lines, ("ship_mode", "order_priority", "category"))
+    ship_mode, order_priority, category = codes["ship_mode"], codes["order_priority"], codes["category"]
     subcategory = subcategories(lines, category)
     product = products(lines, subcategory)
     customer = customers(lines, country)
@@ -224,4 +253,4 @@ def norm_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
 def reject_unresolved_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract lines that normalisation skips, with the reason."""
     lines = read_extract(spark, source_dir)
-    return rejected_lines(lines, norm_order(spark, source_dir))
+    return rejected_lines(lines, kept_order_codes(lines))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodestar.functions import parse_amount
 from lodestar.model import NORMALISED
 from lodestar.operators.checks import check_tables
-from lodestar.plans.normalize import normalise, rejected_lines
+from lodestar.plans.normalize import kept_order_codes
 from lodestar.plans.star import build_dimensions
 from lodestar.sources.tables import SNAPSHOT_TABLES, read_extract, read_snapshot
 
@@ -125,14 +125,20 @@ def _layer(df: DataFrame, name: str, sales: F.Column, profit: F.Column) -> DataF
 
 
 def reconcile_layers(lines: DataFrame) -> DataFrame:
-    """Row counts and money of the extract, its order lines and its rejects; the first equals the sum of the others."""
-    tables = normalise(lines)
-    rejected = rejected_lines(lines, tables["order"]).select("line_no")
-    rejected_full = lines.join(rejected, "line_no", "left_semi")
+    """Row counts and money of the extract, its order lines and its rejects; the first equals the sum of the others.
+
+    A line becomes an order line when its order code keeps a header and its
+    product code is present; otherwise it is rejected. Both layers are split off
+    the extract by one join with the kept order codes, with no ids needed.
+    """
+    codes = kept_order_codes(lines).select(F.col("order_id").alias("_kept"), F.lit(True).alias("_has_order"))
+    flagged = lines.join(codes, lines["order_id"] == codes["_kept"], "left")
+    placed = F.coalesce(F.col("_has_order"), F.lit(False)) & F.col("product_id").isNotNull()
+    sales, profit = parse_amount("sales"), F.col("profit")
     return reduce(DataFrame.unionByName, [
-        _layer(lines, "extract", parse_amount("sales"), F.col("profit")),
-        _layer(tables["order_details"], "order_details", F.col("sales"), F.col("profit")),
-        _layer(rejected_full, "rejected", parse_amount("sales"), F.col("profit")),
+        _layer(lines, "extract", sales, profit),
+        _layer(flagged.where(placed), "order_details", sales, profit),
+        _layer(flagged.where(~placed), "rejected", sales, profit),
     ])
 
 

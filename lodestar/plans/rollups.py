@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions import clean_label
 from lodestar.operators.rollup import rollup_levels
-from lodestar.plans.star import build_star
+from lodestar.plans.star import build_dimensions, fact_lines
 from lodestar.sources.tables import read_snapshot
 
 
@@ -59,22 +59,25 @@ def product_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
                       "profit")
 
 
+def _fact_and(tables: dict[str, DataFrame], dim: str) -> tuple[DataFrame, DataFrame]:
+    """The fact's rows (without their own surrogate key, which a roll-up does not need) and one dimension."""
+    dims = build_dimensions(tables)
+    return fact_lines(tables["order_details"], tables["order"], dims), dims[dim]
+
+
 def rollup_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact rolled up month > quarter > year > total by order date."""
-    star = build_star(read_snapshot(spark, source_dir))
-    return calendar_rollup(star["fact_sales"], star["dim_date"])
+    return calendar_rollup(*_fact_and(read_snapshot(spark, source_dir), "dim_date"))
 
 
 def rollup_sales_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact rolled up customer > state > region > country > total."""
-    star = build_star(read_snapshot(spark, source_dir))
-    return geography_rollup(star["fact_sales"], star["dim_customer"])
+    return geography_rollup(*_fact_and(read_snapshot(spark, source_dir), "dim_customer"))
 
 
 def rollup_sales_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact rolled up product > sub-category > category > total."""
-    star = build_star(read_snapshot(spark, source_dir))
-    return product_rollup(star["fact_sales"], star["dim_product"])
+    return product_rollup(*_fact_and(read_snapshot(spark, source_dir), "dim_product"))
 
 
 def dashboard_measures(order: DataFrame, details: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:

@@ -225,8 +225,12 @@ FACT_COLUMNS = ("fact_sales_tk", "date_tk", "customer_tk", "product_tk", "ship_m
                 "order_tk", "ship_date_tk", "quantity", "sales", "discount", "profit", "shipping_cost")
 
 
-def sales_fact(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The sales fact: inner matches only, keys numbered by detail id then order key."""
+def fact_lines(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact's rows before numbering: ``_detail_id``, the seven dimension keys and the measures.
+
+    Jobs that only aggregate the fact (roll-ups) use this directly and skip the
+    numbering pass.
+    """
     headers = header_keys(order, dims)
     prod = dims["dim_product"].select(F.col("product_id").cast("bigint").alias("_ppk"), "product_tk")
     lines = (
@@ -236,7 +240,12 @@ def sales_fact(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame])
         .join(prod, F.col("product_fk") == F.col("_ppk"))
         .select("_detail_id", *FACT_COLUMNS[1:])
     )
-    keyed = dense_keys(lines, ["_detail_id", "order_tk"], "fact_sales_tk")
+    return lines
+
+
+def sales_fact(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The sales fact: inner matches only, keys numbered by detail id then order key."""
+    keyed = dense_keys(fact_lines(details, order, dims), ["_detail_id", "order_tk"], "fact_sales_tk")
     return keyed.select(
         "fact_sales_tk", "date_tk", "customer_tk", "product_tk", "ship_mode_tk", "order_priority_tk", "order_tk",
         "ship_date_tk",
