@@ -27,6 +27,7 @@ def dense_keys(
     order: Sequence[Column | str],
     name: str,
     bounded: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add column ``name`` numbering the rows 1..n in ``order`` (a bigint).
 
@@ -39,13 +40,18 @@ def dense_keys(
 
     ``bounded=True`` is for inputs whose size is fixed by construction (a code
     table, a calendar); they use a plain window in a single task.
+
+    ``partitions`` sets the number of range partitions; by default Spark's
+    ``spark.sql.shuffle.partitions`` applies and adaptive execution merges
+    small ones. Size it so one partition fits a task's memory comfortably.
     """
     sort_cols = _cols(order)
     if bounded:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)).cast("bigint"))
 
     shared_dir(df.sparkSession)
-    staged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    staged = ranged.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
     position = F.monotonically_increasing_id()
     partition = F.shiftright(position, _POSITION_BITS)
     counts = dict(

@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.model import NORMALISED, STAR
+from lodestar.model import NORMALISED, STAR, load_order
 from lodestar.operators.checks import check_tables, failures
 from lodestar.plans.normalize import normalise, rejected_lines
 from lodestar.plans.star import STAR_TABLES, build_star
@@ -82,7 +82,7 @@ def normalize_extract(spark: SparkSession, source_dir: str, target: str | None =
     out = target or new_work_dir(spark, "normalised")
     lines = read_extract(spark, source_dir)
     tables = normalise(lines)
-    summary = _write_tables(tables, tuple(NORMALISED), out)
+    summary = _write_tables(tables, tuple(load_order(NORMALISED)), out)
     rejected_lines(lines, spark.read.parquet(table_location(out, "order"))).write.mode("overwrite").parquet(
         table_location(out, "rejected_lines")
     )

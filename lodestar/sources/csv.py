@@ -28,18 +28,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV files with a declared schema; the header must name the declared columns.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read header CSV files; with ``schema`` the header must name the declared columns.
 
+    Without a schema the types are inferred from the values, which costs an
+    extra pass over the files; production reads should declare the schema.
     ``multiLine`` lets quoted fields hold line breaks; each file is then read by
     one task, which suits folders written one file per partition. An unquoted
     empty field reads as NULL and a quoted one (``""``) as the empty string.
     """
-    raw = (
-        spark.read.schema(schema)
-        .options(**_COMMON, multiLine="true", enforceSchema="false", mode="FAILFAST", emptyValue=_EMPTY_MARK)
-        .csv(path)
-    )
+    reader = spark.read.options(**_COMMON, multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK)
+    if schema is None:
+        raw = reader.option("inferSchema", "true").csv(path)
+        schema = raw.schema
+    else:
+        raw = reader.schema(schema).option("enforceSchema", "false").csv(path)
     return raw.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)

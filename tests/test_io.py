@@ -103,3 +103,11 @@ def test_streaming_ingest_resumes_without_duplicates(spark, sf_small):
     rerun = ingest_available(spark, incoming, target)
     assert rerun.count() == extract.count()
     assert dict(rerun.dtypes)["sales"] == "decimal(18,4)"
+
+
+def test_csv_without_schema_infers_types(spark):
+    path = os.path.join(scratch(), "inferred")
+    write_csv(spark.createDataFrame([(1, "a", 2.5)], "n int, s string, x double"), path)
+    back = read_csv(spark, path)
+    assert dict(back.dtypes) == {"n": "int", "s": "string", "x": "double"}
+    assert back.collect()[0] == (1, "a", 2.5)
