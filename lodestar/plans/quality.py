@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions import parse_amount
@@ -116,7 +116,7 @@ def audit_join_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- extract audits
 
 
-def _layer(df: DataFrame, name: str, sales: F.Column, profit: F.Column) -> DataFrame:
+def _layer(df: DataFrame, name: str, sales: Column, profit: Column) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum(sales.cast("decimal(18,4)")), F.lit(0)).cast("decimal(28,4)").alias("sales"),
