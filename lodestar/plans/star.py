@@ -43,16 +43,35 @@ def spine(bounds: DataFrame) -> DataFrame:
     )
 
 
-def calendar(order: DataFrame) -> DataFrame:
-    """The calendar dimension over the order and ship dates.
+CALENDAR_SCHEMA = (
+    "date_tk int, date_value date, day int, month int, quarter int, year int, is_holiday int, day_of_week int, "
+    "day_name string, month_name string"
+)
+
+
+def collect_bounds(order: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    """The earliest and latest order or ship date, as two values (one small aggregation)."""
+    row = date_bounds_of(order).first()
+    return row["lo"], row["hi"]
 
-    ``date_tk`` is the day number from the first date (1 on ``lo``); Sunday is
-    weekday 1; day and month names are full English words; ``is_holiday`` is 0.
+
+def calendar_between(spark: SparkSession, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
+    """The calendar dimension for the days ``lo`` to ``hi``; empty when there are no dates.
+
+    Days are generated from a distributed range, so the calendar needs no scan
+    of the orders once the two bounds are known. ``date_tk`` is the day number
+    from ``lo`` (1 on ``lo``); Sunday is weekday 1; day and month names are full
+    English words; ``is_holiday`` is 0.
     """
-    days = spine(date_bounds_of(order))
+    if lo is None or hi is None:
+        return spark.createDataFrame([], CALENDAR_SCHEMA)
+    days = spark.range((hi - lo).days + 1).select(
+        (F.col("id") + 1).cast("int").alias("date_tk"),
+        F.date_add(F.lit(lo), F.col("id").cast("int")).alias("date_value"),
+    )
     d = F.col("date_value")
     return days.select(
-        (F.datediff(d, F.col("lo")) + 1).cast("int").alias("date_tk"),
+        "date_tk",
         d,
         F.dayofmonth(d).cast("int").alias("day"),
         F.month(d).cast("int").alias("month"),
@@ -65,15 +84,25 @@ def calendar(order: DataFrame) -> DataFrame:
     )
 
 
+def calendar(order: DataFrame) -> DataFrame:
+    """The calendar dimension over the order and ship dates, keyed by day number from the first date."""
+    lo, hi = collect_bounds(order)
+    return calendar_between(order.sparkSession, lo, hi)
+
+
+def load_ts_after(hi: dt.date | None) -> dt.datetime:
+    """Midnight UTC after the latest date of a snapshot: its as-of time."""
+    day = (hi or dt.date(1970, 1, 1)) + dt.timedelta(days=1)
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def default_load_ts(order: DataFrame) -> dt.datetime:
     """The snapshot's as-of time: midnight UTC after its latest order or ship date.
 
     Used when a run gets no explicit ``load_ts``, so repeated runs over the same
     snapshot stamp the same version times.
     """
-    hi = date_bounds_of(order).first()["hi"]
-    day = (hi or dt.date(1970, 1, 1)) + dt.timedelta(days=1)
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return load_ts_after(collect_bounds(order)[1])
 
 
 def first_version(load_ts: dt.datetime) -> list[Column]:
@@ -259,9 +288,10 @@ def sales_fact(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame])
 
 def build_dimensions(tables: dict[str, DataFrame], load_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
     """The six dimensions from a snapshot bundle, all stamped with one ``load_ts``."""
-    ts = load_ts or default_load_ts(tables["order"])
+    lo, hi = collect_bounds(tables["order"])
+    ts = load_ts or load_ts_after(hi)
     return {
-        "dim_date": calendar(tables["order"]),
+        "dim_date": calendar_between(tables["order"].sparkSession, lo, hi),
         "dim_customer": customer_dimension(tables["customer"], tables["country"], ts),
         "dim_product": product_dimension(tables["product"], tables["subcategory"], tables["category"], ts),
         "dim_ship_mode": code_dimension(tables["ship_mode"], "ship_mode", ts),
