@@ -316,7 +316,7 @@ def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per calendar day between the earliest and latest order or ship date."""
-    return spine(date_bounds_of(read_snapshot(spark, source_dir, ("order",))["order"])).select("date_value")
+    return calendar(read_snapshot(spark, source_dir, ("order",))["order"]).select("date_value")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
