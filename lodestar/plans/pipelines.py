@@ -12,6 +12,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.model import NORMALISED, STAR, load_order
 from lodestar.operators.checks import check_tables, failures
@@ -29,7 +30,14 @@ from lodestar.sources.tables import (
     register_views,
     table_path,
 )
-from lodestar.sources.warehouse import inventory, load_tables, save_as_tables, table_location, write_if_any
+from lodestar.sources.warehouse import (
+    create_tables,
+    inventory,
+    load_tables,
+    save_as_tables,
+    table_location,
+    write_if_any,
+)
 
 
 def scan_extract_typed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,6 +114,32 @@ def warehouse_inventory(spark: SparkSession, source_dir: str, database: str | No
     return inventory(spark, db)
 
 
+def create_warehouse_schema(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Recreate the normalised model's empty tables in a database, then load the snapshot into them.
+
+    The tables are dropped and created from their declared specifications
+    (children dropped first, parents created first); the snapshot rows are then
+    inserted parents first, each column cast to its declared type. One row per
+    table: its declared column count, primary key, number of references and the
+    rows it holds afterwards. Parquet tables do not enforce NOT NULL, keys or
+    references; the checks jobs count those rules.
+    """
+    db = database or f"normalised_{uuid.uuid4().hex[:10]}"
+    order = create_tables(spark, NORMALISED, db, new_work_dir(spark, db))
+    tables = read_snapshot(spark, source_dir)
+    for name in order:
+        spec = NORMALISED[name]
+        typed = tables[name].select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+        typed.write.insertInto(f"`{db}`.`{name}`")
+    rows = [
+        (name, len(NORMALISED[name].columns), NORMALISED[name].primary_key, len(NORMALISED[name].references),
+         spark.table(f"`{db}`.`{name}`").count())
+        for name in order
+    ]
+    return spark.createDataFrame(rows, "table_name string, n_columns int, primary_key string, n_references int, "
+                                       "n_rows bigint")
+
+
 def load_star(spark: SparkSession, star: dict[str, DataFrame], target: str, mode: str = "overwrite") -> DataFrame:
     """Load the star tables present in ``star`` into ``target``; see :func:`load_tables`."""
     return load_tables(spark, star, STAR, target, mode)

@@ -340,6 +340,19 @@ SCAN_SOURCE_BUNDLE = "\nUNION ALL\n".join(
               "order_details")
 )
 
+CREATE_WAREHOUSE_SCHEMA = """
+SELECT 'country' AS table_name, 4 AS n_columns, 'id' AS primary_key, 0 AS n_references,
+       (SELECT count(*) FROM src_country) AS n_rows
+UNION ALL SELECT 'ship_mode', 2, 'id', 0, (SELECT count(*) FROM src_ship_mode)
+UNION ALL SELECT 'order_priority', 2, 'id', 0, (SELECT count(*) FROM src_order_priority)
+UNION ALL SELECT 'category', 2, 'id', 0, (SELECT count(*) FROM src_category)
+UNION ALL SELECT 'customer', 5, 'id', 1, (SELECT count(*) FROM src_customer)
+UNION ALL SELECT 'subcategory', 3, 'id', 1, (SELECT count(*) FROM src_subcategory)
+UNION ALL SELECT 'product', 4, 'id', 1, (SELECT count(*) FROM src_product)
+UNION ALL SELECT 'order', 8, 'id', 3, (SELECT count(*) FROM src_order)
+UNION ALL SELECT 'order_details', 8, 'id', 2, (SELECT count(*) FROM src_order_details)
+"""
+
 # ---------------------------------------------------------------- extract
 
 _ALL_LINES = "SELECT * FROM order_line_extract"
