@@ -159,8 +159,8 @@ class IntegrityError(RuntimeError):
 def run_etl(spark: SparkSession, source_dir: str, target: str, load_ts: dt.datetime | None = None) -> DataFrame:
     """Extract the snapshot and the extract, build the star, check it and load it; return the load audit.
 
-    The extract is read and validated but, as in the original process, feeds
-    nothing in the star. The checks run on the built tables before any write;
+    The extract is read and its schema validated, but the star is built from the
+    snapshot tables alone. The checks run on the built tables before any write;
     the load is a full refresh, so reruns replace rather than add rows.
     """
     tables = read_snapshot(spark, source_dir)
