@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,30 +115,38 @@ def audit_join_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- extract audits
 
 
-def _layer(df: DataFrame, name: str, sales: Column, profit: Column) -> DataFrame:
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum(sales.cast("decimal(18,4)")), F.lit(0)).cast("decimal(28,4)").alias("sales"),
-        F.coalesce(F.sum(profit.cast("decimal(18,4)")), F.lit(0)).cast("decimal(28,4)").alias("profit"),
-    ).select(F.lit(name).alias("layer"), "n_rows", "sales", "profit")
-
-
 def reconcile_layers(lines: DataFrame) -> DataFrame:
     """Row counts and money of the extract, its order lines and its rejects; the first equals the sum of the others.
 
     A line becomes an order line when its order code keeps a header and its
-    product code is present; otherwise it is rejected. Both layers are split off
-    the extract by one join with the kept order codes, with no ids needed.
+    product code is present; otherwise it is rejected. One join with the kept
+    order codes flags every line, and one aggregation sums both layers; the
+    extract layer is their sum, so all three come from a single pass.
     """
     codes = kept_order_codes(lines).select(F.col("order_id").alias("_kept"), F.lit(True).alias("_has_order"))
     flagged = lines.join(codes, lines["order_id"] == codes["_kept"], "left")
     placed = F.coalesce(F.col("_has_order"), F.lit(False)) & F.col("product_id").isNotNull()
-    sales, profit = parse_amount("sales"), F.col("profit")
-    return reduce(DataFrame.unionByName, [
-        _layer(lines, "extract", sales, profit),
-        _layer(flagged.where(placed), "order_details", sales, profit),
-        _layer(flagged.where(~placed), "rejected", sales, profit),
-    ])
+    sales = parse_amount("sales")
+    profit = F.col("profit").cast("decimal(18,4)")
+
+    def total(value: Column, keep: Column) -> Column:
+        return F.coalesce(F.sum(F.when(keep, value)), F.lit(0)).cast("decimal(28,4)")
+
+    sums = flagged.agg(
+        F.count_if(placed).alias("n_placed"), F.count_if(~placed).alias("n_rejected"),
+        total(sales, placed).alias("s_placed"), total(sales, ~placed).alias("s_rejected"),
+        total(profit, placed).alias("p_placed"), total(profit, ~placed).alias("p_rejected"),
+    )
+    layers = [
+        ("extract", F.col("n_placed") + F.col("n_rejected"), F.col("s_placed") + F.col("s_rejected"),
+         F.col("p_placed") + F.col("p_rejected")),
+        ("order_details", F.col("n_placed"), F.col("s_placed"), F.col("p_placed")),
+        ("rejected", F.col("n_rejected"), F.col("s_rejected"), F.col("p_rejected")),
+    ]
+    rows = [F.struct(F.lit(name).alias("layer"), n.cast("bigint").alias("n_rows"),
+                     sv.cast("decimal(28,4)").alias("sales"), pv.cast("decimal(28,4)").alias("profit"))
+            for name, n, sv, pv in layers]
+    return sums.select(F.explode(F.array(*rows)).alias("v")).select("v.*")
 
 
 def reconcile_extract_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,26 +165,24 @@ FIRST_LINE_ATTRIBUTES: dict[str, tuple[str, ...]] = {
 def key_conflicts(lines: DataFrame, attributes: dict[str, tuple[str, ...]] = FIRST_LINE_ATTRIBUTES) -> DataFrame:
     """Business keys whose lines disagree on an attribute normalisation takes from the first line.
 
-    Each key's attributes are stacked as (attribute, text) rows, so one grouped
-    aggregation with a single distinct count serves every attribute.
+    Every (key column, key value, attribute, text) combination is stacked in one
+    pass over the lines, and one grouped aggregation with a single distinct
+    count serves every pair; a hot key costs one partial row per partition.
     """
-    parts = []
-    for key, attrs in attributes.items():
-        stacked = lines.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("key_value"), "line_no",
-            F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
-                                for a in attrs])).alias("kv"),
-        )
-        agg = stacked.groupBy("key_value", F.col("kv.attribute").alias("attribute")).agg(
-            F.count_distinct("kv.value").alias("n_values"),
-            F.count(F.lit(1)).alias("n_lines"),
-            F.min(F.struct("line_no", F.col("kv.value").alias("value"))).alias("_first"),
-        )
-        parts.append(agg.where(F.col("n_values") > 1).select(
-            F.lit(key).alias("key_column"), "key_value", "attribute", "n_values", "n_lines",
-            F.col("_first.value").alias("first_value"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    pairs = [
+        F.struct(F.lit(key).alias("key_column"), F.col(key).alias("key_value"), F.lit(a).alias("attribute"),
+                 F.col(a).cast("string").alias("value"))
+        for key, attrs in attributes.items() for a in attrs
+    ]
+    stacked = lines.select("line_no", F.explode(F.array(*pairs)).alias("kv")).select("line_no", "kv.*").where(
+        F.col("key_value").isNotNull())
+    agg = stacked.groupBy("key_column", "key_value", "attribute").agg(
+        F.count_distinct("value").alias("n_values"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min(F.struct("line_no", "value")).alias("_first"),
+    )
+    return agg.where(F.col("n_values") > 1).select(
+        "key_column", "key_value", "attribute", "n_values", "n_lines", F.col("_first.value").alias("first_value"))
 
 
 def natural_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
