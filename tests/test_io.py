@@ -111,3 +111,37 @@ def test_csv_without_schema_infers_types(spark):
     back = read_csv(spark, path)
     assert dict(back.dtypes) == {"n": "int", "s": "string", "x": "double"}
     assert back.collect()[0] == (1, "a", 2.5)
+
+
+def test_raw_export_reads_in_file_order_with_clean_headers(spark):
+    from lodestar.plans.normalize import normalise
+    from lodestar.sources.extract_csv import read_extract_csv
+
+    # A made-up export in the display-style header layout, with a quoted comma and a doubled quote.
+    header = ("Order ID,Order Date,Ship Date,Ship Mode,Customer Name,Segment,State,Country,Market,Region,"
+              "Product ID,Category,Sub Category,Product Name,Sales,Quantity,Discount,Profit,Shipping Cost,"
+              "Order Priority,Year")
+    lines = [header]
+    for i in range(1, 301):
+        lines.append(f"A-{i % 40},{1 + i % 28}/2/2011,{1 + i % 28}/3/2011,Standard Class,Cust {i % 17},Consumer,"
+                     f"Wien,Austria,EU,Central,P-{i % 9},Tech,Phones,\"Phone {i}, \"\"Blue\"\"\",\"1,{i:03d}.50\","
+                     f"{1 + i % 5},0.1,{i}.5,2.25,High,2011")
+    folder = scratch()
+    for part in range(3):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w", encoding="utf-8") as out:
+            out.write("\n".join([header] + lines[1 + part * 100: 1 + (part + 1) * 100]) + "\n")
+    df = read_extract_csv(spark, folder)
+    assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in EXTRACT_SCHEMA.fields]
+    got = sorted((r.line_no, r.product_name, r.sales, r.quantity) for r in df.collect())
+    assert [g[0] for g in got] == list(range(1, 301))
+    assert got[0][1] == 'Phone 1, "Blue"' and got[0][2] == "1,001.50" and got[299][1] == 'Phone 300, "Blue"'
+    assert normalise(df)["order_details"].count() == 300
+
+
+def test_raw_export_with_wrong_header_fails(spark):
+    folder = scratch()
+    with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8") as out:
+        out.write("Order ID,Ship Mode\nA-1,First Class\n")
+    from lodestar.sources.extract_csv import read_extract_csv
+    with pytest.raises(ValueError, match="missing"):
+        read_extract_csv(spark, folder)
