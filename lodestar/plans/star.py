@@ -32,17 +32,6 @@ def date_bounds_of(order: DataFrame) -> DataFrame:
     )
 
 
-def spine(bounds: DataFrame) -> DataFrame:
-    """One row per day from ``lo`` to ``hi`` inclusive, with ``lo`` carried along.
-
-    The bounds stay in the plan (no collect). The calendar's size is set by the
-    date span, not by the number of orders.
-    """
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.col("lo"), F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date_value")
-    )
-
-
 CALENDAR_SCHEMA = (
     "date_tk int, date_value date, day int, month int, quarter int, year int, is_holiday int, day_of_week int, "
     "day_name string, month_name string"
