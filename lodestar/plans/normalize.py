@@ -62,18 +62,25 @@ def _last_id_by_name(table: DataFrame) -> DataFrame:
     return table.groupBy(F.col("name").alias("_lookup_name")).agg(F.max("id").alias("_lookup_id"))
 
 
+def numbered_products(lines: DataFrame) -> DataFrame:
+    """Product codes with their first line's name and sub-category text, ids in first-seen order."""
+    first = first_row_per_key(lines.where(F.col("product_id").isNotNull()), ["product_id"], "line_no",
+                              ["product_name", "sub_category"])
+    return dense_keys(first, ["line_no", "product_id"], "id")
+
+
 def products(lines: DataFrame, subcategory: DataFrame) -> DataFrame:
     """One row per product code with its first line's name and sub-category.
 
-    The sub-category is looked up by name alone; the largest id of equal names wins.
+    The sub-category is looked up by name alone; the largest id of equal names
+    wins. The lookup is a left join on a unique name, so it adds no rows and
+    the ids can be numbered before it.
     """
-    first = first_row_per_key(lines.where(F.col("product_id").isNotNull()), ["product_id"], "line_no",
-                              ["product_name", "sub_category"])
     sub = _last_id_by_name(subcategory)
+    first = numbered_products(lines)
     resolved = first.join(sub, first["sub_category"] == sub["_lookup_name"], "left")
-    keyed = dense_keys(resolved, ["line_no", "product_id"], "id")
-    return keyed.select("id", "product_id", F.col("product_name").alias("name"),
-                        F.col("_lookup_id").alias("subcategory_fk"))
+    return resolved.select("id", "product_id", F.col("product_name").alias("name"),
+                           F.col("_lookup_id").alias("subcategory_fk"))
 
 
 def customers(lines: DataFrame, country: DataFrame) -> DataFrame:
@@ -112,14 +119,20 @@ def kept_order_codes(lines: DataFrame) -> DataFrame:
     return _first_order_lines(lines).select("order_id")
 
 
+def numbered_orders(lines: DataFrame) -> DataFrame:
+    """Order headers kept from first lines (dates parsed, unreadable ones dropped), ids in first-seen order."""
+    return dense_keys(_first_order_lines(lines), ["line_no", "order_id"], "id")
+
+
 def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_priority: DataFrame) -> DataFrame:
     """Order headers from each order code's first line, dropped when that line's dates do not parse.
 
     Deduplication comes before the date check, so a bad first line removes the
     order even if later lines are valid. The customer is found by name alone
-    (largest id wins); ``year`` is copied from the line, not derived.
+    (largest id wins); ``year`` is copied from the line, not derived. The three
+    lookups are left joins on unique keys, so ids are numbered before them.
     """
-    dated = _first_order_lines(lines)
+    dated = numbered_orders(lines)
     cust = _last_id_by_name(customer)
     sm = ship_mode.select(F.col("id").alias("_sm_id"), F.col("name").alias("_sm_name"))
     op = order_priority.select(F.col("id").alias("_op_id"), F.col("name").alias("_op_name"))
@@ -128,10 +141,9 @@ def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_pr
         .join(sm, dated["ship_mode"] == sm["_sm_name"], "left")
         .join(op, dated["order_priority"] == op["_op_name"], "left")
     )
-    keyed = dense_keys(resolved, ["line_no", "order_id"], "id")
-    return keyed.select("id", "order_id", "order_date", "ship_date", "year",
-                        F.col("_lookup_id").alias("customer_fk"), F.col("_sm_id").alias("ship_mode_fk"),
-                        F.col("_op_id").alias("order_priority_fk"))
+    return resolved.select("id", "order_id", "order_date", "ship_date", "year",
+                           F.col("_lookup_id").alias("customer_fk"), F.col("_sm_id").alias("ship_mode_fk"),
+                           F.col("_op_id").alias("order_priority_fk"))
 
 
 def order_lines(lines: DataFrame, order: DataFrame, product: DataFrame) -> DataFrame:
@@ -246,8 +258,7 @@ def norm_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def norm_order_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line table derived from the extract."""
     lines = read_extract(spark, source_dir)
-    t = normalise(lines)
-    return t["order_details"]
+    return order_lines(lines, numbered_orders(lines), numbered_products(lines))
 
 
 def reject_unresolved_lines(spark: SparkSession, source_dir: str) -> DataFrame:
