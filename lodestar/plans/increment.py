@@ -24,10 +24,12 @@ from lodestar.operators.sampling import split_flag
 from lodestar.plans.normalize import normalise
 from lodestar.plans.star import (
     STAR_TABLES,
-    first_version,
     build_star,
+    calendar_between,
     cleaned_customers,
+    collect_bounds,
     default_load_ts,
+    first_version,
     product_hierarchy,
     sales_fact,
 )
@@ -147,16 +149,15 @@ def star_increment(star: dict[str, DataFrame], tables: dict[str, DataFrame], new
     added: dict[str, DataFrame] = {}
     cal = star["dim_date"]
     lo_row = cal.where(F.col("date_tk") == 1).select("date_value").first()
-    dates = new["order"].select(F.col("order_date").alias("d")).unionByName(
-        new["order"].select(F.col("ship_date").alias("d")))
-    span = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    days = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date_value")
-    ).join(cal.select("date_value"), "date_value", "left_anti")
-    first_day = F.lit(lo_row["date_value"]) if lo_row else F.col("date_value")
+    new_lo, new_hi = collect_bounds(new["order"])
+    # Day numbers keep counting from the loaded calendar's first day; days before it get keys <= 0.
+    # With nothing loaded yet, the new dates start the count.
+    first_day = lo_row["date_value"] if lo_row else new_lo
+    days = calendar_between(new["order"].sparkSession, new_lo, new_hi).select("date_value").join(
+        cal.select("date_value"), "date_value", "left_anti")
     d = F.col("date_value")
     added["dim_date"] = days.select(
-        (F.datediff(d, first_day) + 1).cast("int").alias("date_tk"), d,
+        (F.datediff(d, F.lit(first_day)) + 1).cast("int").alias("date_tk"), d,
         F.dayofmonth(d).cast("int").alias("day"), F.month(d).cast("int").alias("month"),
         F.quarter(d).cast("int").alias("quarter"), F.year(d).cast("int").alias("year"),
         F.lit(0).cast("int").alias("is_holiday"), F.dayofweek(d).cast("int").alias("day_of_week"),

@@ -158,3 +158,20 @@ def test_increment_extends_keys_without_touching_loaded_rows(spark, lines):
     # Line 9 repeats line 3 of the loaded order A-2; it is added to that order.
     assert new["order_details"].count() == 4
     assert full["fact_sales"].count() == 7
+
+
+def test_increment_into_an_empty_calendar_numbers_days_from_the_new_dates(spark, lines):
+    from lodestar.plans.increment import normalise_increment, star_increment
+
+    main = lines.where(F.col("line_no") == 4)  # its order has an unreadable date, so nothing is dated
+    later = lines.where(F.col("line_no") != 4)
+    model = normalise(main)
+    star = build_star(model, LOAD_TS)
+    assert star["dim_date"].count() == 0
+    new = normalise_increment(model, later)
+    extended = {name: model[name].unionByName(new[name]) for name in model}
+    added = star_increment(star, extended, new, LOAD_TS)
+    keys = sorted(r[0] for r in added["dim_date"].select("date_tk").collect())
+    assert keys == list(range(1, len(keys) + 1))
+    first = added["dim_date"].where(F.col("date_tk") == 1).first().date_value
+    assert first == dt.date(2011, 1, 30)
