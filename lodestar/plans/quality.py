@@ -166,8 +166,9 @@ def key_conflicts(lines: DataFrame, attributes: dict[str, tuple[str, ...]] = FIR
     """Business keys whose lines disagree on an attribute normalisation takes from the first line.
 
     Every (key column, key value, attribute, text) combination is stacked in one
-    pass over the lines, and one grouped aggregation with a single distinct
-    count serves every pair; a hot key costs one partial row per partition.
+    pass over the lines and counted per text, then per key: two plain grouped
+    aggregations (no distinct-aggregate expansion), both combined map-side, so
+    a hot key costs one partial row per text and partition.
     """
     pairs = [
         F.struct(F.lit(key).alias("key_column"), F.col(key).alias("key_value"), F.lit(a).alias("attribute"),
@@ -176,13 +177,17 @@ def key_conflicts(lines: DataFrame, attributes: dict[str, tuple[str, ...]] = FIR
     ]
     stacked = lines.select("line_no", F.explode(F.array(*pairs)).alias("kv")).select("line_no", "kv.*").where(
         F.col("key_value").isNotNull())
-    agg = stacked.groupBy("key_column", "key_value", "attribute").agg(
-        F.count_distinct("value").alias("n_values"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min(F.struct("line_no", "value")).alias("_first"),
+    group = ["key_column", "key_value", "attribute"]
+    per_value = stacked.groupBy(*group, "value").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first_line"))
+    agg = per_value.groupBy(*group).agg(
+        F.count("value").alias("n_values"),
+        F.sum("_n").alias("n_lines"),
+        F.min(F.struct("_first_line", "value")).alias("_first"),
     )
     return agg.where(F.col("n_values") > 1).select(
-        "key_column", "key_value", "attribute", "n_values", "n_lines", F.col("_first.value").alias("first_value"))
+        *group, "n_values", F.col("n_lines").cast("bigint").alias("n_lines"),
+        F.col("_first.value").alias("first_value"))
 
 
 def natural_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
