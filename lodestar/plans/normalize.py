@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions import parse_amount, parse_day_first
+from lodestar.functions import DAY_FIRST_FORMATS, parse_amount, parse_day_first
 from lodestar.operators.keys import dense_keys, first_row_per_key, first_seen_keys, rank_within
 from lodestar.sources.tables import read_extract
 
+DateFormats = tuple[tuple[str, str], ...]
+
 NORMALISED_TABLES = (
     "country", "customer", "ship_mode", "order_priority", "category", "subcategory", "product", "order",
     "order_details",
@@ -95,7 +97,7 @@ def customers(lines: DataFrame, country: DataFrame) -> DataFrame:
     )
 
 
-def _first_order_lines(lines: DataFrame) -> DataFrame:
+def _first_order_lines(lines: DataFrame, formats: DateFormats = DAY_FIRST_FORMATS) -> DataFrame:
     """Each order code's first line with its dates parsed, dropped when either date does not parse."""
     first = first_row_per_key(
         lines.where(F.col("order_id").isNotNull()), ["order_id"], "line_no",
@@ -103,28 +105,29 @@ def _first_order_lines(lines: DataFrame) -> DataFrame:
     )
     return first.select(
         "line_no", "order_id",
-        parse_day_first("order_date").alias("order_date"),
-        parse_day_first("ship_date").alias("ship_date"),
+        parse_day_first("order_date", formats).alias("order_date"),
+        parse_day_first("ship_date", formats).alias("ship_date"),
         F.col("year").cast("int").alias("year"),
         "customer_name", "ship_mode", "order_priority",
     ).where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
 
 
-def kept_order_codes(lines: DataFrame) -> DataFrame:
+def kept_order_codes(lines: DataFrame, formats: DateFormats = DAY_FIRST_FORMATS) -> DataFrame:
     """The order codes that get an order header (column ``order_id``), without numbering them.
 
     Whether a line is placed depends only on this set and its product code, so
     rejects and reconciliations need no ids.
     """
-    return _first_order_lines(lines).select("order_id")
+    return _first_order_lines(lines, formats).select("order_id")
 
 
-def numbered_orders(lines: DataFrame) -> DataFrame:
+def numbered_orders(lines: DataFrame, formats: DateFormats = DAY_FIRST_FORMATS) -> DataFrame:
     """Order headers kept from first lines (dates parsed, unreadable ones dropped), ids in first-seen order."""
-    return dense_keys(_first_order_lines(lines), ["line_no", "order_id"], "id")
+    return dense_keys(_first_order_lines(lines, formats), ["line_no", "order_id"], "id")
 
 
-def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_priority: DataFrame) -> DataFrame:
+def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_priority: DataFrame,
+           formats: DateFormats = DAY_FIRST_FORMATS) -> DataFrame:
     """Order headers from each order code's first line, dropped when that line's dates do not parse.
 
     Deduplication comes before the date check, so a bad first line removes the
@@ -132,7 +135,7 @@ def orders(lines: DataFrame, customer: DataFrame, ship_mode: DataFrame, order_pr
     (largest id wins); ``year`` is copied from the line, not derived. The three
     lookups are left joins on unique keys, so ids are numbered before them.
     """
-    dated = numbered_orders(lines)
+    dated = numbered_orders(lines, formats)
     cust = _last_id_by_name(customer)
     sm = ship_mode.select(F.col("id").alias("_sm_id"), F.col("name").alias("_sm_name"))
     op = order_priority.select(F.col("id").alias("_op_id"), F.col("name").alias("_op_name"))
@@ -185,15 +188,19 @@ def rejected_lines(lines: DataFrame, order: DataFrame) -> DataFrame:
     )
 
 
-def normalise(lines: DataFrame) -> dict[str, DataFrame]:
-    """All nine tables of the order model, parents before children."""
+def normalise(lines: DataFrame, formats: DateFormats = DAY_FIRST_FORMATS) -> dict[str, DataFrame]:
+    """All nine tables of the order model, parents before children.
+
+    ``formats`` are the accepted date forms; passing only the slash form
+    reproduces a parser that knows one format, with the orders it loses.
+    """
     country = countries(lines)
     codes = code_tables(lines, ("ship_mode", "order_priority", "category"))
     ship_mode, order_priority, category = codes["ship_mode"], codes["order_priority"], codes["category"]
     subcategory = subcategories(lines, category)
     product = products(lines, subcategory)
     customer = customers(lines, country)
-    order = orders(lines, customer, ship_mode, order_priority)
+    order = orders(lines, customer, ship_mode, order_priority, formats)
     return {
         "country": country,
         "customer": customer,

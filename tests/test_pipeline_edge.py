@@ -175,3 +175,14 @@ def test_increment_into_an_empty_calendar_numbers_days_from_the_new_dates(spark,
     assert keys == list(range(1, len(keys) + 1))
     first = added["dim_date"].where(F.col("date_tk") == 1).first().date_value
     assert first == dt.date(2011, 1, 30)
+
+
+def test_slash_only_dates_lose_the_other_format(lines):
+    from lodestar.functions import SLASH_ONLY
+
+    tables = normalise(lines, SLASH_ONLY)
+    assert [r.order_id for r in tables["order"].orderBy("id").collect()] == ["A-1", "A-2", "A-5", "A-6", "A-7"]
+    details = tables["order_details"].agg(F.count(F.lit(1)), F.sum("sales"), F.sum("profit")).first()
+    assert tuple(details) == (7, decimal.Decimal("1490.0000"), decimal.Decimal("189.0000"))
+    fact = build_star(tables, LOAD_TS)["fact_sales"].agg(F.count(F.lit(1)), F.sum("sales"), F.sum("profit")).first()
+    assert fact[0] == 6 and fact[1] == pytest.approx(1460) and fact[2] == pytest.approx(186)
