@@ -52,6 +52,29 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     ).select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "n_dup_values", "n_dup_rows")
 
 
+def duplicate_keys_of(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """:func:`duplicate_keys` for several keys of one table in a single pass.
+
+    Key values are stacked as (key, text) pairs (text keeps equality for ids and
+    names alike) and counted in one grouped aggregation; keys without repeats
+    report zeros.
+    """
+    if len(keys) == 1:
+        return duplicate_keys(df, table, keys[0])
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("key_column"), F.col(k).cast("string").alias("value")) for k in keys
+    ])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
+    per_value = stacked.groupBy("key_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    dups = per_value.where(F.col("n") > 1).groupBy(F.col("key_column").alias("_key")).agg(
+        F.count(F.lit(1)).alias("_values"), F.sum("n").alias("_rows"))
+    listed = df.sparkSession.createDataFrame([(k,) for k in keys], "key_column string")
+    return listed.join(dups, listed["key_column"] == dups["_key"], "left").select(
+        F.lit(table).alias("table_name"), "key_column",
+        F.coalesce("_values", F.lit(0)).cast("bigint").alias("n_dup_values"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("n_dup_rows"),
+    )
+
+
 def dangling_references(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """NULL and dangling values of one foreign key: (table_name, column_name, n_null, n_orphans).
 
@@ -104,7 +127,7 @@ def check_tables(spark: SparkSession, tables: dict[str, DataFrame], model: dict[
     present = [n for n in model if n in tables]
     columns = [column_violations(tables[n], n, model_column_rules(model[n], lengths)) for n in present
                if model_column_rules(model[n], lengths)]
-    unique = [duplicate_keys(tables[n], n, k) for n in present for k in (model[n].primary_key, *model[n].unique)]
+    unique = [duplicate_keys_of(tables[n], n, (model[n].primary_key, *model[n].unique)) for n in present]
     refs = [
         dangling_references(tables[n], n, col, tables[p], model[p].primary_key)
         for n in present for col, p in model[n].references.items() if p in tables
