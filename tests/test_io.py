@@ -145,3 +145,11 @@ def test_raw_export_with_wrong_header_fails(spark):
     from lodestar.sources.extract_csv import read_extract_csv
     with pytest.raises(ValueError, match="missing"):
         read_extract_csv(spark, folder)
+
+
+def test_csv_with_a_foreign_header_fails_against_the_declared_schema(spark):
+    path = os.path.join(scratch(), "foreign")
+    write_csv(spark.createDataFrame([(1, "x")], "wrong_name bigint, order_id string"), path)
+    schema = EXTRACT_SCHEMA
+    with pytest.raises(Exception):
+        read_csv(spark, path, schema).collect()
