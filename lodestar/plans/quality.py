@@ -196,16 +196,23 @@ def natural_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def name_ambiguity(lines: DataFrame) -> DataFrame:
-    """Customer names carried by more than one (segment, state, country) tuple."""
+    """Customer names carried by more than one (segment, state, country) tuple.
+
+    Tuples and orders are counted per name with plain grouped aggregations
+    (per tuple and per order first, then per name), which combine map-side;
+    the two per-name results meet in one join on the name.
+    """
     present = lines.where(
         F.col("customer_name").isNotNull() & F.col("segment").isNotNull() & F.col("state").isNotNull()
     )
-    per_name = present.groupBy("customer_name").agg(
-        F.count_distinct(F.struct("segment", "state", "country")).alias("n_customers"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
-    )
-    return per_name.where(F.col("n_customers") > 1)
+    per_tuple = present.groupBy("customer_name", "segment", "state", "country").agg(F.count(F.lit(1)).alias("_n"))
+    customers = per_tuple.groupBy("customer_name").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("_n").cast("bigint").alias("n_lines"))
+    ambiguous = customers.where(F.col("n_customers") > 1)
+    orders = present.groupBy(F.col("customer_name").alias("_name"), "order_id").agg(F.count(F.lit(1)).alias("_k"))
+    per_name = orders.groupBy("_name").agg(F.count("order_id").alias("n_orders"))
+    return ambiguous.join(per_name, ambiguous["customer_name"] == per_name["_name"]).select(
+        "customer_name", "n_customers", "n_lines", "n_orders")
 
 
 def customer_name_ambiguity(spark: SparkSession, source_dir: str) -> DataFrame:
