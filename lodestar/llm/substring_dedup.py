@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.recompression import LEAST_ANCHOR_WORDS, Symbols, anchors, long_symbols
-from lodestar.llm.tables import read_documents, staged
+from lodestar.llm.tables import read_documents
 from lodestar.llm.words import Words, hash_words, mix, segment_hashes, slices
 
 #: Consecutive words that count as a passage.
@@ -63,12 +63,6 @@ def _with_text(names: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(names + mix(text.astype(np.uint64)))
 
 
-def _lists(values: np.ndarray, owner: np.ndarray, size: int) -> pa.Array:
-    """One list for each owner; owner is ascending."""
-    offsets = np.searchsorted(owner, np.arange(size + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-
 def _names(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +77,8 @@ def _names(window: int):
     return run
 
 
-def _open_windows(window: int):
-    """For each text: the ranges known to be repeated, and the windows that remain to be compared."""
+def _repeats_and_open_windows(window: int):
+    """The ranges known to be repeated, and the windows that remain to be compared."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +88,6 @@ def _open_windows(window: int):
                 size, texts = len(words.hashes), part.num_rows
                 sure = np.isin(names, repeated)
                 names, start, end = names[sure], start[sure], end[sure]
-                known = _covered(size, start, end)
                 # Of copies, the text with the smallest key shows the windows inside to all others.
                 later = part.column("later")
                 owner = np.repeat(np.arange(texts), pc.list_value_length(later).to_numpy(zero_copy_only=False))
@@ -106,54 +99,45 @@ def _open_windows(window: int):
                 at = np.arange(size)
                 last = np.repeat(words.bounds[1:], np.diff(words.bounds))
                 at = at[(at + window <= last) & ~dead & ~shown]
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], known.astype(np.int8), [0]])))
-                left, right = edges[::2], edges[1::2]
-                # A covered range may run on into the next text: cut it there.
-                inner = words.bounds[1:-1]
-                inner = np.unique(inner[(inner > 0) & (inner < size)])
-                inner = inner[known[inner] & known[inner - 1]] if len(inner) else inner
-                left, right = np.sort(np.append(left, inner)), np.sort(np.append(right, inner))
                 base = words.bounds[:-1]
-                of_range, of_window = _owner(words, left), _owner(words, at)
+                first, last = np.concatenate([start, at]), np.concatenate([end, at + window])
+                owner = _owner(words, first)
+                # A digest of its own keeps a range that is sure apart from all windows.
+                sure = np.arange(len(first)) < len(start)
+                digest = np.concatenate([mix(names + np.uint64(1)), segment_hashes(words.hashes, at, at + window)])
                 yield pa.record_batch(
                     {
-                        "key": part.column("key"),
-                        "start": _lists(left - base[of_range], of_range, texts),
-                        "end": _lists(right - base[of_range], of_range, texts),
-                        "at": _lists(at - base[of_window], of_window, texts),
-                        "digest": _lists(segment_hashes(words.hashes, at, at + window).view(np.int64), of_window, texts),
+                        "key": part.column("key").take(pa.array(owner)),
+                        "start": (first - base[owner]).astype(np.int32),
+                        "end": (last - base[owner]).astype(np.int32),
+                        "sure": pa.array(sure),
+                        "digest": digest.view(np.int64),
                     }
                 )
 
     return run
 
 
-def _remove(window: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                total, removed, kept = [], [], []
-                columns = [part.column(c) for c in ("text", "start", "end", "at")]
-                for text, start, end, at in zip(*columns, strict=True):
-                    words = (text.as_py() or "").encode().split()
-                    total.append(len(words))
-                    if start.is_valid and len(start) or at.is_valid and len(at):
-                        begin, stop = (np.array(x.as_py() or [], dtype=np.int64) for x in (start, end))
-                        open_at = np.array(at.as_py() or [], dtype=np.int64)
-                        gone = _covered(len(words), np.append(begin, open_at), np.append(stop, open_at + window))
-                        words = [word for word, out in zip(words, gone.tolist(), strict=True) if not out]
-                    removed.append(total[-1] - len(words))
-                    kept.append(b" ".join(words).decode())
-                yield pa.record_batch(
-                    {
-                        "id": part.column("id"),
-                        "n_words": pa.array(total, pa.int64()),
-                        "n_removed": pa.array(removed, pa.int64()),
-                        "text": pa.array(kept, pa.string()),
-                    }
-                )
-
-    return run
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            total, removed, kept = [], [], []
+            for text, start, end in zip(*(part.column(c) for c in ("text", "start", "end")), strict=True):
+                words = (text.as_py() or "").encode().split()
+                total.append(len(words))
+                if start.is_valid:
+                    gone = _covered(len(words), start.values.to_numpy(), end.values.to_numpy())
+                    words = [word for word, out in zip(words, gone.tolist(), strict=True) if not out]
+                removed.append(total[-1] - len(words))
+                kept.append(b" ".join(words).decode())
+            yield pa.record_batch(
+                {
+                    "id": part.column("id"),
+                    "n_words": pa.array(total, pa.int64()),
+                    "n_removed": pa.array(removed, pa.int64()),
+                    "text": pa.array(kept, pa.string()),
+                }
+            )
 
 
 def remove_repeated_passages(
@@ -175,18 +159,18 @@ def remove_repeated_passages(
     of_text = names.join(repeated, "name").groupBy("key")
     of_text = of_text.agg(F.collect_set("name").alias("names"), F.collect_set(later).alias("later"))
     none = F.array().cast("array<long>")
-    parsed = docs.select("key", "text").join(of_text, "key", "left")
-    parsed = parsed.select("key", "text", *(F.coalesce(c, none).alias(c) for c in ("names", "later")))
-    kinds = "key long, start array<long>, end array<long>, at array<long>, digest array<long>"
-    found = staged(parsed.mapInArrow(_open_windows(window), kinds).where("size(start) + size(at) > 0"))
+    # This join and the last one send the texts by the same key and columns, so Spark sends them once.
+    parsed = docs.join(of_text, "key", "left")
+    parsed = parsed.select("key", "id", "text", *(F.coalesce(c, none).alias(c) for c in ("names", "later")))
+    kinds = "key long, start int, end int, sure boolean, digest long"
+    found = parsed.mapInArrow(_repeats_and_open_windows(window), kinds)
     # Rows that repeat in the input share a key and count as two occurrences.
-    windows = found.select("key", F.explode(F.arrays_zip("at", "digest")).alias("w")).select("key", "w.at", "w.digest")
-    twice = windows.groupBy("digest").count().where("count > 1").select("digest")
-    twice = windows.join(twice, "digest", "left_semi").groupBy("key").agg(F.collect_set("at").alias("at"))
-    ranges = found.select("key", "start", "end").dropDuplicates(["key"]).join(twice, "key", "full")
-    kept = docs.join(ranges, "key", "left").select("id", "text", "start", "end", "at")
+    twice = found.groupBy("digest").count().where("count > 1").select("digest", F.lit(True).alias("twice"))
+    gone = found.join(twice, "digest", "left").where("sure or twice").groupBy("key")
+    gone = gone.agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    kept = docs.join(gone, "key", "left").select("id", "text", "gone.start", "gone.end")
     id_type = docs.schema["id"].dataType.simpleString()
-    result = kept.mapInArrow(_remove(window), f"id {id_type}, n_words long, n_removed long, text string")
+    result = kept.mapInArrow(_remove, f"id {id_type}, n_words long, n_removed long, text string")
     return result.withColumnRenamed("id", id_col)
 
 
