@@ -69,7 +69,7 @@ def _describe(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "point", "keys")}
+                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "band", "point", "keys")}
                 for at, grams in enumerate(ngram_sets(part.column("text"), size)):
                     n = len(grams)
                     digest = int(segment_hashes(grams, np.array([0]), np.array([n]))[0].astype(np.int64))
@@ -95,7 +95,7 @@ def _describe(size: int, percent: int):
                             sides = max(_top(band) // PER_COORDINATE, 16)
                             side = (scattered >> np.uint64(20)) % np.uint64(sides)
                             point = np.minimum(np.bincount(side.astype(np.int64), minlength=sides), 65535).astype(np.uint16).tobytes()
-                        for name, value in zip(rows, (at, digest, n, point, keys), strict=True):
+                        for name, value in zip(rows, (at, digest, n, band, point, keys), strict=True):
                             rows[name].append(value)
                 at = np.array(rows["at"], dtype=np.int64)
                 own = np.concatenate([[True], at[1:] != at[:-1]])
@@ -106,6 +106,7 @@ def _describe(size: int, percent: int):
                         "own": pa.array(own),
                         "digest": pa.array(rows["digest"], pa.int64()),
                         "n": pa.array(rows["n"], pa.int64()),
+                        "band": pa.array(rows["band"], pa.int32()),
                         "point": pa.array(rows["point"], pa.binary()),
                         "keys": pa.array(rows["keys"], pa.list_(pa.int64())),
                     }
@@ -218,12 +219,12 @@ def group_similar(
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    kinds = f"id {id_type}, row long, own boolean, digest long, n long, point binary, keys array<long>"
+    kinds = f"id {id_type}, row long, own boolean, digest long, n long, band int, point binary, keys array<long>"
     described = staged(docs.mapInArrow(_describe(size, percent), kinds))
 
-    keys = described.select("digest", "n", F.explode("keys").alias("key"))
+    keys = described.select("digest", "band", F.explode("keys").alias("key"))
     twice = keys.groupBy("key").count().where("count > 1").select("key")
-    members = keys.join(twice, "key", "left_semi").select("key", "digest").distinct()
+    members = keys.join(twice, "key", "left_semi").select("key", "digest", "band").distinct()
     blocks = members.groupBy("key").count().where("count > 1")
     blocks = blocks.select("key", F.ceil(F.col("count") / PART).cast("int").alias("cuts"))
     members = staged(members.join(blocks, "key"))
@@ -232,18 +233,18 @@ def group_similar(
     wanted = members.select("digest").distinct()
     sets = described.where("own").groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi")
     texts = staged(docs.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text"))
-    points = described.select("digest", "n", "point", F.explode("keys").alias("key")).join(wanted, "digest", "left_semi")
+    points = described.select("digest", "band", "n", "point").join(wanted, "digest", "left_semi")
+    points = staged(points.dropDuplicates(["digest", "band"]))
 
     def links(groups: DataFrame | None) -> DataFrame:
         """Verified links between texts that are in different groups so far."""
         rows = members.withColumn("root", F.col("digest"))
         if groups is not None:
             rows = members.join(groups, F.col("digest") == F.col("node"), "left")
-            rows = rows.select("key", "digest", "cuts", F.coalesce("root", "digest").alias("root"))
+            rows = rows.select("key", "digest", "band", "cuts", F.coalesce("root", "digest").alias("root"))
             apart = rows.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
             rows = rows.join(apart.select("key"), "key", "left_semi")
-        shapes = points.dropDuplicates(["digest", "key"])
-        rows = rows.join(shapes, ["digest", "key"])
+        rows = rows.join(points, ["digest", "band"])
         # A large block is cut into parts; every two of them meet in a task of their own.
         part = F.pmod(F.xxhash64("digest"), F.col("cuts")).cast("int")
         meets = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))

@@ -31,6 +31,8 @@ from lodestar.llm.words import Words, hash_words, mix, segment_hashes, slices
 
 #: Consecutive words that count as a passage.
 WINDOW_WORDS = 35
+#: A repeated range; a window to be judged; a window in a repeated range, of use to other texts only.
+SURE, OPEN, SHOWN = 0, 1, 2
 _LONG = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -99,18 +101,20 @@ def _repeats_and_open_windows(window: int):
                 at = np.arange(size)
                 last = np.repeat(words.bounds[1:], np.diff(words.bounds))
                 at = at[(at + window <= last) & ~dead & ~shown]
+                unknown = np.concatenate([[0], np.cumsum(~_covered(size, start, end))])
                 base = words.bounds[:-1]
                 first, last = np.concatenate([start, at]), np.concatenate([end, at + window])
                 owner = _owner(words, first)
                 # A digest of its own keeps a range that is sure apart from all windows.
-                sure = np.arange(len(first)) < len(start)
+                kind = np.where(unknown[at + window] > unknown[at], OPEN, SHOWN)
+                kind = np.concatenate([np.full(len(start), SURE), kind]).astype(np.int32)
                 digest = np.concatenate([mix(names + np.uint64(1)), segment_hashes(words.hashes, at, at + window)])
                 yield pa.record_batch(
                     {
                         "key": part.column("key").take(pa.array(owner)),
                         "start": (first - base[owner]).astype(np.int32),
                         "end": (last - base[owner]).astype(np.int32),
-                        "sure": pa.array(sure),
+                        "kind": kind,
                         "digest": digest.view(np.int64),
                     }
                 )
@@ -162,11 +166,12 @@ def remove_repeated_passages(
     # This join and the last one send the texts by the same key and columns, so Spark sends them once.
     parsed = docs.join(of_text, "key", "left")
     parsed = parsed.select("key", "id", "text", *(F.coalesce(c, none).alias(c) for c in ("names", "later")))
-    kinds = "key long, start int, end int, sure boolean, digest long"
+    kinds = "key long, start int, end int, kind int, digest long"
     found = parsed.mapInArrow(_repeats_and_open_windows(window), kinds)
     # Rows that repeat in the input share a key and count as two occurrences.
-    twice = found.groupBy("digest").count().where("count > 1").select("digest", F.lit(True).alias("twice"))
-    gone = found.join(twice, "digest", "left").where("sure or twice").groupBy("key")
+    twice = found.where(F.col("kind") != SURE).groupBy("digest").count().where("count > 1").select("digest", F.lit(True).alias("twice"))
+    gone = found.where(F.col("kind") != SHOWN).join(twice, "digest", "left")
+    gone = gone.where((F.col("kind") == SURE) | F.col("twice")).groupBy("key")
     gone = gone.agg(F.collect_list(F.struct("start", "end")).alias("gone"))
     kept = docs.join(gone, "key", "left").select("id", "text", "gone.start", "gone.end")
     id_type = docs.schema["id"].dataType.simpleString()
