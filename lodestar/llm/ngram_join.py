@@ -32,8 +32,8 @@ from lodestar.llm.words import hash_words, mix, segment_hashes, slices
 BAND = 1.35
 #: Groups beyond those that two linked texts can differ in.
 SPARE_GROUPS = 3
-#: N-grams in a coordinate of a point, on average.
-PER_COORDINATE = 6
+#: N-grams in a coordinate of a point, on average; with few, the bound comes close to the true overlap.
+PER_COORDINATE = 1
 #: Texts with a common group are compared in parts of so many at most.
 PART = 2048
 #: Points in a leaf of an R-tree.
@@ -57,25 +57,28 @@ def _top(band: int) -> int:
 
 
 def _bands(n: int, percent: int) -> list[int]:
-    """The band of a set's size, and the next if a linked set can lie there."""
+    """The band of a set's size, and the next ones as far as a linked set can lie there."""
     band = int(math.log(n) / math.log(BAND))
     band += (_top(band) < n) - (band > 0 and _top(band - 1) >= n)
-    return [band, band + 1] if n * 100 >= (_top(band) + 1) * percent else [band]
+    bands = [band]
+    while n * 100 >= (_top(bands[-1]) + 1) * percent:
+        bands.append(bands[-1] + 1)
+    return bands
 
 
 def _describe(size: int, percent: int):
-    """One row for each text and band: its set's digest and size, its point, and a key for each group."""
+    """One row for each text and band: its set's digest and size, and a key for each group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "band", "point", "keys")}
+                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "band", "keys")}
                 for at, grams in enumerate(ngram_sets(part.column("text"), size)):
                     n = len(grams)
                     digest = int(segment_hashes(grams, np.array([0]), np.array([n]))[0].astype(np.int64))
                     scattered = mix(grams)
                     for band in _bands(n, percent) if n else [0]:
-                        keys, point = np.zeros(0, dtype=np.int64), b""
+                        keys = np.zeros(0, dtype=np.int64)
                         if n:
                             # Linked sets of at most this size differ in so many n-grams at most.
                             differ = (100 - percent) * 2 * _top(band) // (100 + percent)
@@ -92,10 +95,7 @@ def _describe(size: int, percent: int):
                                 # Equal groups can't all be empty ones, so these needn't lead to partners.
                                 keys = keys[filled]
                             keys = keys.astype(np.int64)
-                            sides = max(_top(band) // PER_COORDINATE, 16)
-                            side = (scattered >> np.uint64(20)) % np.uint64(sides)
-                            point = np.minimum(np.bincount(side.astype(np.int64), minlength=sides), 65535).astype(np.uint16).tobytes()
-                        for name, value in zip(rows, (at, digest, n, band, point, keys), strict=True):
+                        for name, value in zip(rows, (at, digest, n, band, keys), strict=True):
                             rows[name].append(value)
                 at = np.array(rows["at"], dtype=np.int64)
                 own = np.concatenate([[True], at[1:] != at[:-1]])
@@ -107,7 +107,6 @@ def _describe(size: int, percent: int):
                         "digest": pa.array(rows["digest"], pa.int64()),
                         "n": pa.array(rows["n"], pa.int64()),
                         "band": pa.array(rows["band"], pa.int32()),
-                        "point": pa.array(rows["point"], pa.binary()),
                         "keys": pa.array(rows["keys"], pa.list_(pa.int64())),
                     }
                 )
@@ -115,6 +114,27 @@ def _describe(size: int, percent: int):
     return run
 
 
+def _points(size: int, percent: int):
+    """One row for each set and band: how many of its n-grams fall into each coordinate."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = []
+                for digest, grams in zip(part.column("digest").to_pylist(), ngram_sets(part.column("text"), size), strict=True):
+                    for band in _bands(len(grams), percent):
+                        sides = max(_top(band) // PER_COORDINATE, 16)
+                        side = (mix(grams) >> np.uint64(20)) % np.uint64(sides)
+                        point = np.bincount(side.astype(np.int64), minlength=sides).astype(np.uint8)
+                        rows.append((digest, band, len(grams), point.tobytes()))
+                names = ["digest", "band", "n", "point"]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+                columns = zip(*rows, strict=True) if rows else ([] for _ in names)
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    return run
+
+
 class RTree:
     """Points packed into leaves by size and place, each leaf with the largest value of every coordinate."""
 
@@ -141,7 +161,7 @@ class RTree:
 
 def _pairs_of_block(block: pa.Table, percent: int, hubs: bool) -> tuple[np.ndarray, np.ndarray]:
     digest, size, group, part = (block.column(c).to_numpy() for c in ("digest", "n", "root", "part"))
-    points = np.frombuffer(b"".join(block.column("point").to_pylist()), dtype=np.uint16).reshape(len(digest), -1)
+    points = np.frombuffer(b"".join(block.column("point").to_pylist()), dtype=np.uint8).reshape(len(digest), -1)
     parts = np.unique(part)
     if hubs:
         # The first text of a part stands for it: with all others of its own, or with the other part's first.
@@ -219,7 +239,7 @@ def group_similar(
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    kinds = f"id {id_type}, row long, own boolean, digest long, n long, band int, point binary, keys array<long>"
+    kinds = f"id {id_type}, row long, own boolean, digest long, n long, band int, keys array<long>"
     described = staged(docs.mapInArrow(_describe(size, percent), kinds))
 
     keys = described.select("digest", "band", F.explode("keys").alias("key"))
@@ -233,8 +253,7 @@ def group_similar(
     wanted = members.select("digest").distinct()
     sets = described.where("own").groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi")
     texts = staged(docs.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text"))
-    points = described.select("digest", "band", "n", "point").join(wanted, "digest", "left_semi")
-    points = staged(points.dropDuplicates(["digest", "band"]))
+    points = staged(texts.mapInArrow(_points(size, percent), "digest long, band int, n long, point binary"))
 
     def links(groups: DataFrame | None) -> DataFrame:
         """Verified links between texts that are in different groups so far."""

@@ -42,7 +42,10 @@ def _parse(texts: pa.Array, window: int) -> tuple[Words, Symbols, tuple[np.ndarr
     symbols = anchors(words.hashes, words.bounds)
     names, start, end = long_symbols(symbols, words.bounds, window)
     usable = (symbols.high - symbols.low <= window) & (symbols.end - symbols.start >= LEAST_ANCHOR_WORDS)
-    return words, symbols.take(usable), (names ^ _LONG, start, end)
+    symbols = symbols.take(usable)
+    # Anchors only rule windows out, so shorter names do for them and are cheaper to send.
+    symbols.names >>= np.uint64(16)
+    return words, symbols, (names ^ _LONG, start, end)
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
