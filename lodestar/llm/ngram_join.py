@@ -32,8 +32,10 @@ from lodestar.llm.words import hash_words, mix, segment_hashes, slices
 BAND = 1.35
 #: Groups beyond those that two linked texts can differ in.
 SPARE_GROUPS = 3
-#: N-grams in a coordinate of a point, on average; with few, the bound comes close to the true overlap.
-PER_COORDINATE = 1
+#: Coordinates of a point: one for each n-gram up to this many, then one for every fourth, so that the bound is tight.
+COORDINATES = 512
+#: The lowest bits of a group's key hold the band of sizes.
+_BAND_BITS = 7
 #: Texts with a common group are compared in parts of so many at most.
 PART = 2048
 #: Points in a leaf of an R-tree.
@@ -72,7 +74,7 @@ def _describe(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "band", "keys")}
+                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "keys")}
                 for at, grams in enumerate(ngram_sets(part.column("text"), size)):
                     n = len(grams)
                     digest = int(segment_hashes(grams, np.array([0]), np.array([n]))[0].astype(np.int64))
@@ -94,8 +96,9 @@ def _describe(size: int, percent: int):
                             if groups - filled.sum() < SPARE_GROUPS:
                                 # Equal groups can't all be empty ones, so these needn't lead to partners.
                                 keys = keys[filled]
-                            keys = keys.astype(np.int64)
-                        for name, value in zip(rows, (at, digest, n, band, keys), strict=True):
+                            # Pairs are verified later, so 48 bits of the digest do.
+                            keys = (keys >> np.uint64(16) << np.uint64(_BAND_BITS) | np.uint64(band)).astype(np.int64)
+                        for name, value in zip(rows, (at, digest, n, keys), strict=True):
                             rows[name].append(value)
                 at = np.array(rows["at"], dtype=np.int64)
                 own = np.concatenate([[True], at[1:] != at[:-1]])
@@ -106,7 +109,6 @@ def _describe(size: int, percent: int):
                         "own": pa.array(own),
                         "digest": pa.array(rows["digest"], pa.int64()),
                         "n": pa.array(rows["n"], pa.int64()),
-                        "band": pa.array(rows["band"], pa.int32()),
                         "keys": pa.array(rows["keys"], pa.list_(pa.int64())),
                     }
                 )
@@ -123,7 +125,7 @@ def _points(size: int, percent: int):
                 rows = []
                 for digest, grams in zip(part.column("digest").to_pylist(), ngram_sets(part.column("text"), size), strict=True):
                     for band in _bands(len(grams), percent):
-                        sides = max(_top(band) // PER_COORDINATE, 16)
+                        sides = max(min(_top(band), COORDINATES), _top(band) // 4, 16)
                         side = (mix(grams) >> np.uint64(20)) % np.uint64(sides)
                         point = np.bincount(side.astype(np.int64), minlength=sides).astype(np.uint8)
                         rows.append((digest, band, len(grams), point.tobytes()))
@@ -239,19 +241,21 @@ def group_similar(
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    kinds = f"id {id_type}, row long, own boolean, digest long, n long, band int, keys array<long>"
-    described = staged(docs.mapInArrow(_describe(size, percent), kinds))
-
-    keys = described.select("digest", "band", F.explode("keys").alias("key"))
+    kinds = f"id {id_type}, row long, own boolean, digest long, n long, keys array<long>"
+    # The keys take more room than time, so they are computed where they are needed and not kept.
+    described = docs.mapInArrow(_describe(size, percent), kinds)
+    keys = described.select("digest", F.explode("keys").alias("key"))
+    own = staged(described.where("own").select("id", "row", "digest", "n"))
     twice = keys.groupBy("key").count().where("count > 1").select("key")
-    members = keys.join(twice, "key", "left_semi").select("key", "digest", "band").distinct()
+    members = keys.join(twice, "key", "left_semi").select("key", "digest").distinct()
     blocks = members.groupBy("key").count().where("count > 1")
     blocks = blocks.select("key", F.ceil(F.col("count") / PART).cast("int").alias("cuts"))
-    members = staged(members.join(blocks, "key"))
+    band = F.col("key").bitwiseAND(F.lit((1 << _BAND_BITS) - 1)).cast("int")
+    members = staged(members.join(blocks, "key").withColumn("band", band))
 
     # One text for each set that has a possible partner.
     wanted = members.select("digest").distinct()
-    sets = described.where("own").groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi")
+    sets = own.groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi")
     texts = staged(docs.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text"))
     points = staged(texts.mapInArrow(_points(size, percent), "digest long, band int, n long, point binary"))
 
@@ -279,12 +283,11 @@ def group_similar(
     more = links(connected_components(first))
     groups = connected_components(first.union(more))
 
-    own = described.where("own").select("id", "digest", "n")
     rooted = own.where("n > 0").groupBy("digest").agg(F.min("id").alias("least")).join(groups, F.col("digest") == F.col("node"), "left")
     rooted = rooted.select("digest", "least", F.coalesce("root", "digest").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component"))
     named = rooted.join(smallest, "root").select("digest", "component")
-    result = own.join(named, "digest", "left")
+    result = own.drop("row").join(named, "digest", "left")
     component = F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component"))
     return result.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
