@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodestar.functions import SLASH_ONLY, clean_header_name, clean_label, parse_amount, parse_day_first
 from lodestar.operators.sampling import complement, exact_sample, split_flag
 from lodestar.session import new_work_dir
-from lodestar.sources.tables import read_extract, read_snapshot
+from lodestar.sources.tables import EXTRACT_TABLE, read_extract, read_snapshot, read_table
 
 LABEL_COLUMNS = ("ship_mode", "customer_name", "segment", "state", "country", "market", "region", "category",
                  "sub_category", "order_priority")
@@ -63,7 +63,7 @@ def label_map(lines: DataFrame, columns: tuple[str, ...] = LABEL_COLUMNS) -> Dat
 
 def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column names of the extract, lower-cased with spaces turned into underscores."""
-    return header_names(read_extract(spark, source_dir))
+    return header_names(read_table(spark, source_dir, EXTRACT_TABLE))
 
 
 def clean_numeric_sales(spark: SparkSession, source_dir: str) -> DataFrame:

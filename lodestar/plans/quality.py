@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from lodestar.functions import parse_amount
 from lodestar.model import NORMALISED
 from lodestar.operators.checks import check_tables
-from lodestar.plans.normalize import kept_order_codes
+from lodestar.plans.normalize import (
+    kept_order_codes,
+    numbered_orders,
+    numbered_products,
+    order_lines,
+    rejected_lines,
+)
 from lodestar.plans.star import build_dimensions
 from lodestar.sources.tables import SNAPSHOT_TABLES, read_extract, read_snapshot
 
@@ -115,38 +121,32 @@ def audit_join_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- extract audits
 
 
-def reconcile_layers(lines: DataFrame) -> DataFrame:
-    """Row counts and money of the extract, its order lines and its rejects; the first equals the sum of the others.
+def reconcile_layers(
+    lines: DataFrame, order_details: DataFrame | None = None, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Row counts and money of the extract, of its order lines and of its rejects, each summed from its own rows.
 
-    A line becomes an order line when its order code keeps a header and its
-    product code is present; otherwise it is rejected. One join with the kept
-    order codes flags every line, and one aggregation sums both layers; the
-    extract layer is their sum, so all three come from a single pass.
+    The first layer equals the sum of the others unless normalisation loses or
+    doubles a line. ``order_details`` and ``rejected`` are the results of an earlier
+    normalisation; what isn't given is derived from the lines.
     """
-    codes = kept_order_codes(lines).select(F.col("order_id").alias("_kept"), F.lit(True).alias("_has_order"))
-    flagged = lines.join(codes, lines["order_id"] == codes["_kept"], "left")
-    placed = F.coalesce(F.col("_has_order"), F.lit(False)) & F.col("product_id").isNotNull()
-    sales = parse_amount("sales")
-    profit = F.col("profit").cast("decimal(18,4)")
-
-    def total(value: Column, keep: Column) -> Column:
-        return F.coalesce(F.sum(F.when(keep, value)), F.lit(0)).cast("decimal(28,4)")
-
-    sums = flagged.agg(
-        F.count_if(placed).alias("n_placed"), F.count_if(~placed).alias("n_rejected"),
-        total(sales, placed).alias("s_placed"), total(sales, ~placed).alias("s_rejected"),
-        total(profit, placed).alias("p_placed"), total(profit, ~placed).alias("p_rejected"),
+    if order_details is None:
+        order_details = order_lines(lines, numbered_orders(lines), numbered_products(lines))
+    if rejected is None:
+        rejected = rejected_lines(lines, kept_order_codes(lines))
+    rejected = rejected.select("line_no").join(lines.select("line_no", "sales", "profit"), "line_no")
+
+    def layer(name: str, rows: DataFrame, sales: Column) -> DataFrame:
+        total = lambda value: F.coalesce(F.sum(value.cast("decimal(18,4)")), F.lit(0)).cast("decimal(28,4)")
+        return rows.agg(F.count("*").alias("n_rows"), total(sales).alias("sales"), total(F.col("profit")).alias("profit")).select(
+            F.lit(name).alias("layer"), "n_rows", "sales", "profit"
+        )
+
+    return (
+        layer("extract", lines, parse_amount("sales"))
+        .union(layer("order_details", order_details, F.col("sales")))
+        .union(layer("rejected", rejected, parse_amount("sales")))
     )
-    layers = [
-        ("extract", F.col("n_placed") + F.col("n_rejected"), F.col("s_placed") + F.col("s_rejected"),
-         F.col("p_placed") + F.col("p_rejected")),
-        ("order_details", F.col("n_placed"), F.col("s_placed"), F.col("p_placed")),
-        ("rejected", F.col("n_rejected"), F.col("s_rejected"), F.col("p_rejected")),
-    ]
-    rows = [F.struct(F.lit(name).alias("layer"), n.cast("bigint").alias("n_rows"),
-                     sv.cast("decimal(28,4)").alias("sales"), pv.cast("decimal(28,4)").alias("profit"))
-            for name, n, sv, pv in layers]
-    return sums.select(F.explode(F.array(*rows)).alias("v")).select("v.*")
 
 
 def reconcile_extract_layers(spark: SparkSession, source_dir: str) -> DataFrame:

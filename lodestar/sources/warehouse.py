@@ -26,24 +26,37 @@ def write_if_any(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
     return True
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def load_tables(spark: SparkSession, tables: dict[str, DataFrame], model: dict[str, Table], target: str,
                 mode: str = "overwrite") -> DataFrame:
     """Load the tables present in ``tables``, parents first, and report rows held afterwards.
 
-    Empty inputs are skipped and reported with 0. In ``overwrite`` mode every
-    child of a table being replaced is cleared first (an empty write), so a
-    stop part-way never leaves children pointing at replaced parents.
+    Empty inputs are reported with 0 and create no table. In ``overwrite`` mode
+    a table that is in the target already is emptied when its input is empty, so
+    nothing of an earlier load stays. Existing children of the tables being replaced
+    are cleared first, so a stop part-way never leaves them pointing at replaced parents.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     order = [n for n in load_order(model) if n in tables]
-    if mode == "overwrite":
-        for name in reversed(order):
-            if model[name].references:
-                spark.createDataFrame([], model[name].schema).write.mode("overwrite").parquet(
-                    table_location(target, name)
-                )
-    written = {name: write_if_any(tables[name], table_location(target, name), mode) for name in order}
+
+    def clear(name: str) -> None:
+        location = table_location(target, name)
+        if mode == "overwrite" and _exists(spark, location):
+            spark.createDataFrame([], model[name].schema).write.mode("overwrite").parquet(location)
+
+    for name in reversed(order):
+        if model[name].references:
+            clear(name)
+    written = {}
+    for name in order:
+        written[name] = write_if_any(tables[name], table_location(target, name), mode)
+        if not written[name]:
+            clear(name)
     counts = [
         (name, spark.read.parquet(table_location(target, name)).count() if written[name] else 0)
         for name in order

@@ -62,6 +62,15 @@ def test_refresh_load_is_repeatable_and_skips_empty_inputs(spark):
     assert spark.read.parquet(os.path.join(target, "dim_order")).count() == 2
 
 
+def test_refresh_empties_tables_whose_input_is_empty_now(spark):
+    target, star = scratch(), _tiny_star(spark)
+    load_tables(spark, star, STAR, target)
+    assert not os.path.exists(os.path.join(target, "fact_sales"))
+    star["dim_order"] = star["dim_order"].limit(0)
+    assert dict(load_tables(spark, star, STAR, target).collect()) == {"dim_order": 0, "fact_sales": 0}
+    assert spark.read.parquet(os.path.join(target, "dim_order")).count() == 0
+
+
 def test_write_if_any_leaves_target_untouched(spark):
     target = os.path.join(scratch(), "fact")
     assert write_if_any(spark.createDataFrame([], "x int"), target) is False

@@ -102,6 +102,14 @@ def test_reconciliation_law(lines):
         assert layers["extract"][measure] == layers["order_details"][measure] + layers["rejected"][measure]
 
 
+def test_reconciliation_shows_a_lost_and_a_doubled_line(lines, tables):
+    details = tables["order_details"]
+    lost = details.where(F.col("id") != details.agg(F.min("id")).first()[0])
+    for changed, difference in ((lost, 1), (details.union(details.limit(1)), -1)):
+        n = {r["layer"]: r["n_rows"] for r in reconcile_layers(lines, changed).collect()}
+        assert n["extract"] - n["order_details"] - n["rejected"] == difference
+
+
 def test_star_from_normalised_tables(tables):
     star = build_star(tables, LOAD_TS)
     fact = star["fact_sales"]
