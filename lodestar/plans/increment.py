@@ -143,6 +143,15 @@ def normalise_increment(existing: dict[str, DataFrame], lines: DataFrame) -> dic
     return new
 
 
+def missing_days(calendar: DataFrame, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
+    """The days to add so that the calendar covers ``lo`` to ``hi`` without a gap between old and new days."""
+    held = calendar.agg(F.min("date_value").alias("lo"), F.max("date_value").alias("hi")).first()
+    first = min((day for day in (lo, held["lo"]) if day), default=None)
+    last = max((day for day in (hi, held["hi"]) if day), default=None)
+    days = calendar_between(calendar.sparkSession, first, last).select("date_value")
+    return days.join(calendar.select("date_value"), "date_value", "left_anti")
+
+
 def star_increment(star: dict[str, DataFrame], tables: dict[str, DataFrame], new: dict[str, DataFrame],
                    load_ts: dt.datetime) -> dict[str, DataFrame]:
     """New rows of each star table, given the loaded star, the extended model ``tables`` and its new rows."""
@@ -153,8 +162,7 @@ def star_increment(star: dict[str, DataFrame], tables: dict[str, DataFrame], new
     # Day numbers keep counting from the loaded calendar's first day; days before it get keys <= 0.
     # With nothing loaded yet, the new dates start the count.
     first_day = lo_row["date_value"] if lo_row else new_lo
-    days = calendar_between(new["order"].sparkSession, new_lo, new_hi).select("date_value").join(
-        cal.select("date_value"), "date_value", "left_anti")
+    days = missing_days(cal, new_lo, new_hi)
     d = F.col("date_value")
     added["dim_date"] = days.select(
         (F.datediff(d, F.lit(first_day)) + 1).cast("int").alias("date_tk"), d,

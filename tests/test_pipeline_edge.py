@@ -14,6 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.plans.normalize import normalise, rejected_lines
+from lodestar.plans.increment import missing_days
+from lodestar.plans.star import calendar_between
+from lodestar.sources.jdbc import quoted
 from lodestar.plans.quality import join_funnel, reconcile_layers
 from lodestar.plans.reports import top_products
 from lodestar.plans.star import build_star
@@ -194,3 +197,16 @@ def test_slash_only_dates_lose_the_other_format(lines):
     assert tuple(details) == (7, decimal.Decimal("1490.0000"), decimal.Decimal("189.0000"))
     fact = build_star(tables, LOAD_TS)["fact_sales"].agg(F.count(F.lit(1)), F.sum("sales"), F.sum("profit")).first()
     assert fact[0] == 6 and fact[1] == pytest.approx(1460) and fact[2] == pytest.approx(186)
+
+
+def test_new_days_leave_no_gap_after_the_loaded_ones(spark):
+    loaded = calendar_between(spark, dt.date(2011, 1, 1), dt.date(2011, 1, 5))
+    days = missing_days(loaded, dt.date(2011, 3, 1), dt.date(2011, 3, 1))
+    assert days.count() == 55
+    assert days.agg(F.min("date_value"), F.max("date_value")).first()[:] == (dt.date(2011, 1, 6), dt.date(2011, 3, 1))
+    assert missing_days(loaded, None, None).count() == 0
+
+
+def test_reserved_names_are_quoted_as_the_database_wants():
+    assert quoted("order", "jdbc:mysql://host/db") == "`order`"
+    assert quoted("order", "jdbc:postgresql://host/db") == '"order"'
