@@ -68,54 +68,79 @@ def _bands(n: int, percent: int) -> list[int]:
     return bands
 
 
-def _describe(size: int, percent: int):
-    """One row for each text and band: its set's digest and size, and a key for each group."""
+def _sizes(size: int):
+    """The digest and the size of each text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows: dict[str, list] = {c: [] for c in ("at", "digest", "n", "keys")}
-                for at, grams in enumerate(ngram_sets(part.column("text"), size)):
-                    n = len(grams)
-                    digest = int(segment_hashes(grams, np.array([0]), np.array([n]))[0].astype(np.int64))
-                    scattered = mix(grams)
-                    for band in _bands(n, percent) if n else [0]:
-                        keys = np.zeros(0, dtype=np.int64)
-                        if n:
-                            # Linked sets of at most this size differ in so many n-grams at most.
-                            differ = (100 - percent) * 2 * _top(band) // (100 + percent)
-                            groups = differ + SPARE_GROUPS
-                            group = (scattered % np.uint64(groups)).astype(np.int64)
-                            sums = [
-                                np.bincount(group, (grams >> np.uint64(shift) & np.uint64(0xFFFFFF)).astype(float), groups)
-                                for shift in (0, 24)
-                            ]
-                            low, high = (s.astype(np.uint64) for s in sums)
-                            keys = mix(mix(low + mix(high)) + np.uint64(band << 32) + np.arange(groups, dtype=np.uint64))
-                            filled = np.bincount(group, minlength=groups) > 0
-                            if groups - filled.sum() < SPARE_GROUPS:
-                                # Equal groups can't all be empty ones, so these needn't lead to partners.
-                                keys = keys[filled]
-                            # Pairs are verified later, so 48 bits of the digest do.
-                            keys = (keys >> np.uint64(16) << np.uint64(_BAND_BITS) | np.uint64(band)).astype(np.int64)
-                        for name, value in zip(rows, (at, digest, n, keys), strict=True):
-                            rows[name].append(value)
-                at = np.array(rows["at"], dtype=np.int64)
-                own = np.concatenate([[True], at[1:] != at[:-1]])
-                yield pa.record_batch(
-                    {
-                        "id": part.column("id").take(pa.array(at)),
-                        "row": part.column("row").take(pa.array(at)),
-                        "own": pa.array(own),
-                        "digest": pa.array(rows["digest"], pa.int64()),
-                        "n": pa.array(rows["n"], pa.int64()),
-                        "keys": pa.array(rows["keys"], pa.list_(pa.int64())),
-                    }
-                )
+                sets = ngram_sets(part.column("text"), size)
+                found = {"digest": pa.array([_digest(s) for s in sets], pa.int64()), "n": pa.array([len(s) for s in sets], pa.int64())}
+                yield pa.record_batch({"id": part.column("id"), "row": part.column("row"), **found})
 
     return run
 
 
+def _digest(grams: np.ndarray) -> int:
+    return int(segment_hashes(grams, np.array([0]), np.array([len(grams)]))[0].astype(np.int64))
+
+
+def _keys_of_band(grams: np.ndarray, band: int, percent: int) -> np.ndarray:
+    """A key for each group of a set's n-grams; equal groups of two sets have equal keys."""
+    # Linked sets of at most this size differ in so many n-grams at most.
+    groups = (100 - percent) * 2 * _top(band) // (100 + percent) + SPARE_GROUPS
+    group = (mix(grams) % np.uint64(groups)).astype(np.int64)
+    low, high = (
+        np.bincount(group, (grams >> np.uint64(shift) & np.uint64(0xFFFFFF)).astype(float), groups).astype(np.uint64)
+        for shift in (0, 24)
+    )
+    keys = mix(mix(low + mix(high)) + np.uint64(band << 32) + np.arange(groups, dtype=np.uint64))
+    filled = np.bincount(group, minlength=groups) > 0
+    if groups - filled.sum() < SPARE_GROUPS:
+        # Equal groups can't all be empty ones, so these needn't lead to partners.
+        keys = keys[filled]
+    # Pairs are verified later, so 48 bits of the digest do.
+    return (keys >> np.uint64(16) << np.uint64(_BAND_BITS) | np.uint64(band)).astype(np.int64)
+
+
+def _group_keys(size: int, percent: int):
+    """The keys of all groups of each text, in every band where it may have partners."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = [s for s in ngram_sets(part.column("text"), size) if len(s)]
+                keys = [np.concatenate([_keys_of_band(s, band, percent) for band in _bands(len(s), percent)]) for s in sets]
+                if keys:
+                    digests = np.repeat(np.array([_digest(s) for s in sets]), [len(k) for k in keys])
+                    yield pa.record_batch({"key": np.concatenate(keys), "digest": digests})
+
+    return run
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted rows, each once, those whose key another row has too.
+
+    The first and the last row of a partition stay in any case: their partners
+    may lie in the partition next to it.
+    """
+    key, digest, known = np.zeros(0, np.int64), np.zeros(0, np.int64), True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.concatenate([key, batch.column("key").to_numpy()])
+        digest = np.concatenate([digest, batch.column("digest").to_numpy()])
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])])
+        key, digest = key[new], digest[new]
+        same = key[1:] == key[:-1]
+        shared = np.concatenate([[known], same]) | np.concatenate([same, [False]])
+        # The last row waits for the one after it.
+        known, done = shared[-1], np.flatnonzero(shared[:-1])
+        yield pa.record_batch({"key": key[done], "digest": digest[done]})
+        key, digest = key[-1:], digest[-1:]
+    yield pa.record_batch({"key": key, "digest": digest})
+
+
 def _points(size: int, percent: int):
     """One row for each set and band: how many of its n-grams fall into each coordinate."""
 
@@ -241,13 +266,11 @@ def group_similar(
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("id", "text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    kinds = f"id {id_type}, row long, own boolean, digest long, n long, keys array<long>"
-    # The keys take more room than time, so they are computed where they are needed and not kept.
-    described = docs.mapInArrow(_describe(size, percent), kinds)
-    keys = described.select("digest", F.explode("keys").alias("key"))
-    own = staged(described.where("own").select("id", "row", "digest", "n"))
-    twice = keys.groupBy("key").count().where("count > 1").select("key")
-    members = keys.join(twice, "key", "left_semi").select("key", "digest").distinct()
+    own = staged(docs.mapInArrow(_sizes(size), f"id {id_type}, row long, digest long, n long"))
+    # Ranges of keys and digests cut even a key that a third of all texts have into even partitions.
+    keys = docs.mapInArrow(_group_keys(size, percent), "key long, digest long")
+    keys = keys.repartitionByRange("key", "digest").sortWithinPartitions("key", "digest")
+    members = staged(keys.mapInArrow(_shared_keys, "key long, digest long"))
     blocks = members.groupBy("key").count().where("count > 1")
     blocks = blocks.select("key", F.ceil(F.col("count") / PART).cast("int").alias("cuts"))
     band = F.col("key").bitwiseAND(F.lit((1 << _BAND_BITS) - 1)).cast("int")
@@ -255,7 +278,7 @@ def group_similar(
 
     # One text for each set that has a possible partner.
     wanted = members.select("digest").distinct()
-    sets = own.groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi")
+    sets = staged(own.groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi"))
     texts = staged(docs.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text"))
     points = staged(texts.mapInArrow(_points(size, percent), "digest long, band int, n long, point binary"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.session import shared_dir
+from lodestar.session import new_work_dir
 
 #: A separator between words: ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -17,9 +17,14 @@ def read_documents(spark: SparkSession, folder: str, table: str = "documents") -
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """The frame's rows kept in the shared checkpoint folder, so that later steps never compute them again."""
-    shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    """The frame's rows as a table in the shared checkpoint folder.
+
+    Later steps read them instead of computing them again, and Spark plans its
+    joins with them by their real size.
+    """
+    folder = new_work_dir(frame.sparkSession, "staged")
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def words_of(text: Column) -> Column:
