@@ -186,15 +186,27 @@ class RTree:
         return self.order[at[possible(self.points[at], self.sizes[at])]]
 
 
-def _pairs_of_block(block: pa.Table, percent: int, hubs: bool) -> tuple[np.ndarray, np.ndarray]:
+def _bounded(percent: int):
+    """The pairs of texts whose points leave a link possible."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                one, other = (batch.column(c).to_pylist() for c in ("point", "other_point"))
+                low = np.minimum(*(np.frombuffer(b"".join(p), dtype=np.uint8) for p in (one, other)))
+                starts = np.cumsum([0, *map(len, one[:-1])])
+                shared = np.add.reduceat(low, starts, dtype=np.int64)
+                total = batch.column("n").to_numpy() + batch.column("other_n").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(shared * (100 + percent) >= percent * total))
+
+    return run
+
+
+def _pairs_of_block(block: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     digest, size, group, part = (block.column(c).to_numpy() for c in ("digest", "n", "root", "part"))
     points = np.frombuffer(b"".join(block.column("point").to_pylist()), dtype=np.uint8).reshape(len(digest), -1)
     parts = np.unique(part)
-    if hubs:
-        # The first text of a part stands for it: with all others of its own, or with the other part's first.
-        first = [np.flatnonzero(part == p)[digest[part == p].argmin()] for p in parts]
-        asked, among = first[:1], np.arange(len(digest)) if len(parts) == 1 else np.array(first[1:])
-    elif len(parts) == 1:
+    if len(parts) == 1:
         # Texts of the largest group only meet the others.
         names, counts = np.unique(group, return_counts=True)
         asked, among = np.flatnonzero(group != names[counts.argmax()]), np.arange(len(digest))
@@ -212,7 +224,7 @@ def _pairs_of_block(block: pa.Table, percent: int, hubs: bool) -> tuple[np.ndarr
     return np.concatenate(left), np.concatenate(right)
 
 
-def _possible_pairs(percent: int, hubs: bool):
+def _possible_pairs(percent: int):
     """Search every block; the rows of a block follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +235,7 @@ def _possible_pairs(percent: int, hubs: bool):
             key, parts = rows.column("key").to_numpy(), rows.column("parts").to_numpy()
             edges = np.flatnonzero((key[1:] != key[:-1]) | (parts[1:] != parts[:-1])) + 1
             edges = np.concatenate([[0], edges, [len(key)] if last else []]).astype(np.int64)
-            found = [_pairs_of_block(rows.slice(a, b - a), percent, hubs) for a, b in zip(edges[:-1], edges[1:], strict=True) if b - a > 1]
+            found = [_pairs_of_block(rows.slice(a, b - a), percent) for a, b in zip(edges[:-1], edges[1:], strict=True) if b - a > 1]
             left, right = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
             pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)]), axis=1)
             return pa.record_batch({"a": pairs[0], "b": pairs[1]}), rows.slice(edges[-1])
@@ -271,8 +283,8 @@ def group_similar(
     keys = docs.mapInArrow(_group_keys(size, percent), "key long, digest long")
     keys = keys.repartitionByRange("key", "digest").sortWithinPartitions("key", "digest")
     members = staged(keys.mapInArrow(_shared_keys, "key long, digest long"))
-    blocks = members.groupBy("key").count().where("count > 1")
-    blocks = blocks.select("key", F.ceil(F.col("count") / PART).cast("int").alias("cuts"))
+    blocks = members.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("hub")).where("n > 1")
+    blocks = blocks.select("key", "hub", F.ceil(F.col("n") / PART).cast("int").alias("cuts"))
     band = F.col("key").bitwiseAND(F.lit((1 << _BAND_BITS) - 1)).cast("int")
     members = staged(members.join(blocks, "key").withColumn("band", band))
 
@@ -282,28 +294,28 @@ def group_similar(
     texts = staged(docs.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text"))
     points = staged(texts.mapInArrow(_points(size, percent), "digest long, band int, n long, point binary"))
 
-    def links(groups: DataFrame | None) -> DataFrame:
-        """Verified links between texts that are in different groups so far."""
-        rows = members.withColumn("root", F.col("digest"))
-        if groups is not None:
-            rows = members.join(groups, F.col("digest") == F.col("node"), "left")
-            rows = rows.select("key", "digest", "band", "cuts", F.coalesce("root", "digest").alias("root"))
-            apart = rows.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-            rows = rows.join(apart.select("key"), "key", "left_semi")
-        rows = rows.join(points, ["digest", "band"])
-        # A large block is cut into parts; every two of them meet in a task of their own.
-        part = F.pmod(F.xxhash64("digest"), F.col("cuts")).cast("int")
-        meets = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
-        rows = rows.withColumn("part", part).select("*", meets.alias("with"))
-        both = F.least("part", "with") * F.lit(1 << 31).cast("long") + F.greatest("part", "with")
-        rows = rows.select("key", both.alias("parts"), "part", "digest", "n", "root", "point")
-        rows = rows.repartition("key", "parts").sortWithinPartitions("key", "parts")
-        pairs = rows.mapInArrow(_possible_pairs(percent, groups is None), "a long, b long").distinct()
+    def verified(pairs: DataFrame) -> DataFrame:
         one, other = (texts.select(F.col("digest").alias(x), F.col("text").alias(y)) for x, y in (("a", "one"), ("b", "other")))
-        return pairs.join(one, "a").join(other, "b").mapInArrow(_verify(size, percent), "a long, b long")
-
-    first = staged(links(None))
-    more = links(connected_components(first))
+        return pairs.distinct().join(one, "a").join(other, "b").mapInArrow(_verify(size, percent), "a long, b long")
+
+    # Each text is compared once with every text that comes first in one of its groups.
+    pairs = members.where("digest != hub").select("band", F.col("hub").alias("a"), F.col("digest").alias("b")).distinct()
+    others = points.select("band", F.col("digest").alias("b"), F.col("n").alias("other_n"), F.col("point").alias("other_point"))
+    pairs = pairs.join(points.withColumnRenamed("digest", "a"), ["band", "a"]).join(others, ["band", "b"])
+    first = staged(verified(pairs.mapInArrow(_bounded(percent), "a long, b long")))
+
+    # Texts that are still apart search the trees of their groups.
+    rows = members.join(connected_components(first), F.col("digest") == F.col("node"), "left")
+    rows = rows.select("key", "digest", "band", "cuts", F.coalesce("root", "digest").alias("root"))
+    apart = rows.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+    rows = rows.join(apart.select("key"), "key", "left_semi").join(points, ["digest", "band"])
+    # A large block is cut into parts; every two of them meet in a task of their own.
+    part = F.pmod(F.xxhash64("digest"), F.col("cuts")).cast("int")
+    rows = rows.withColumn("part", part).select("*", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("with"))
+    both = F.least("part", "with") * F.lit(1 << 31).cast("long") + F.greatest("part", "with")
+    rows = rows.select("key", both.alias("parts"), "part", "digest", "n", "root", "point")
+    rows = rows.repartition("key", "parts").sortWithinPartitions("key", "parts")
+    more = verified(rows.mapInArrow(_possible_pairs(percent), "a long, b long"))
     groups = connected_components(first.union(more))
 
     rooted = own.where("n > 0").groupBy("digest").agg(F.min("id").alias("least")).join(groups, F.col("digest") == F.col("node"), "left")
