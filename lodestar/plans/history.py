@@ -2,9 +2,9 @@
 
 A dimension row is open while ``date_to`` is NULL. Merging a new snapshot of
 the dimension's members closes the open row of every member whose tracked
-attributes changed (``date_to`` = load time) and opens a version with the new
-values; members seen for the first time get version 1. Surrogate keys of new
-rows continue after the largest key in use, so existing keys never move and
+attributes changed or that the snapshot no longer has (``date_to`` = load time),
+and opens a version for every member left without an open row. Surrogate keys of
+new rows continue after the largest key in use, so existing keys never move and
 fact rows keep pointing at the version that was current when they were loaded.
 """
 
@@ -12,17 +12,21 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.keys import dense_keys
 from lodestar.plans.star import customer_dimension, product_dimension
+from lodestar.sources.tables import read_snapshot, read_table
 
 CUSTOMER_TRACKED = ("customer_name", "segment", "state", "country", "region", "market")
 PRODUCT_TRACKED = ("product_name", "subcategory", "category")
 
+#: When the snapshot and the later one are loaded, unless the caller says otherwise.
+LOAD_TS = dt.datetime(2015, 2, 1, tzinfo=dt.timezone.utc)
+LATER_TS = dt.datetime(2015, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def scd2_merge(
     current: DataFrame,
@@ -35,37 +39,36 @@ def scd2_merge(
     """The dimension after merging ``incoming`` (one row per member) into ``current``.
 
     ``current`` holds ``surrogate``, ``version``, ``date_from``, ``date_to``,
-    ``business_key`` and the ``tracked`` columns. Attributes compare
-    NULL-safely. Members absent from ``incoming`` keep their open row. The merge
-    is one full outer join on the business key (one row per key on each side)
-    plus a dense numbering of the new rows only.
+    ``business_key`` (a number, maybe as text) and the ``tracked`` columns.
+    Attributes compare NULL-safely. A member that was missing for a while goes on
+    with its next version. Merging the same snapshot again changes nothing.
     """
     ts = F.lit(load_ts).cast("timestamp")
-    history = current.where(F.col("date_to").isNotNull())
-    open_rows = current.where(F.col("date_to").isNull())
-    new = incoming.select(F.col(business_key).alias("_key"), *[F.col(c).alias(f"_new_{c}") for c in tracked])
-    joined = open_rows.join(new, open_rows[business_key] == new["_key"], "full_outer")
-    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in tracked])
-    is_existing = F.col(business_key).isNotNull()
-    is_incoming = F.col("_key").isNotNull()
-
-    kept = joined.where(is_existing & ~(is_incoming & changed)).select(*current.columns)
-    closed = joined.where(is_existing & is_incoming & changed).withColumn("date_to", ts).select(*current.columns)
-    opened = joined.where(is_incoming & (~is_existing | changed)).select(
-        F.col("_key").alias(business_key),
-        (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("int").alias("version"),
-        *[F.col(f"_new_{c}").alias(c) for c in tracked],
-    )
+    new = incoming.select(F.col(business_key).alias("_key"), F.struct(*tracked).alias("_new"))
+    same = F.struct(*tracked).eqNullSafe(F.col("_new"))
+    date_to = F.when(F.col("date_to").isNull() & ~same, ts).otherwise(F.col("date_to"))
+    kept = current.join(new, F.col(business_key) == F.col("_key"), "left").withColumn("date_to", date_to)
+    kept = kept.select(*current.columns)
+
+    still_open = kept.where(F.col("date_to").isNull()).select(F.col(business_key).alias("_key"))
+    versions = current.groupBy(F.col(business_key).alias("_key")).agg(F.max("version").alias("_last"))
+    opened = new.join(still_open, "_key", "left_anti").join(versions, "_key", "left")
     start = current.agg(F.coalesce(F.max(surrogate), F.lit(0)).alias("m")).first()["m"]
-    numbered = dense_keys(opened, [business_key], "_n").select(
-        (F.col("_n") + F.lit(start)).alias(surrogate), "version", ts.alias("date_from"),
-        F.lit(None).cast("timestamp").alias("date_to"), business_key, *tracked,
+    numbered = dense_keys(opened, [F.col("_key").cast("bigint")], "_n").select(
+        (F.col("_n") + F.lit(start)).alias(surrogate),
+        (F.coalesce("_last", F.lit(0)) + 1).cast("int").alias("version"),
+        ts.alias("date_from"), F.lit(None).cast("timestamp").alias("date_to"),
+        F.col("_key").alias(business_key), "_new.*",
     )
-    return history.unionByName(kept).unionByName(closed).unionByName(numbered.select(*current.columns))
+    return kept.unionByName(numbered)
 
 
 def customer_history(current: DataFrame, customer: DataFrame, country: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """Merge a new customer snapshot into a type-2 customer dimension, keyed by customer id."""
+    """Merge a new customer snapshot into a type-2 customer dimension, keyed by customer id.
+
+    Records of one customer (equal name, country and state) are merged first, so a
+    record that has become another customer's is closed.
+    """
     incoming = customer_dimension(customer, country, load_ts)
     return scd2_merge(current, incoming, "customer_id", CUSTOMER_TRACKED, "customer_tk", load_ts)
 
@@ -75,3 +78,20 @@ def product_history(current: DataFrame, product: DataFrame, subcategory: DataFra
     """Merge a new product snapshot into a type-2 product dimension, keyed by product id."""
     incoming = product_dimension(product, subcategory, category, load_ts)
     return scd2_merge(current, incoming, "product_id", PRODUCT_TRACKED, "product_tk", load_ts)
+
+
+def scd2_customer_history(spark: SparkSession, source_dir: str, load_ts: dt.datetime = LOAD_TS,
+                          later_ts: dt.datetime = LATER_TS) -> DataFrame:
+    """The customer dimension's history over the snapshot and the later one, one row per version."""
+    t = read_snapshot(spark, source_dir, ("customer", "country"))
+    later = read_table(spark, source_dir, "src_customer_later")
+    return customer_history(customer_dimension(t["customer"], t["country"], load_ts), later, t["country"], later_ts)
+
+
+def scd2_product_history(spark: SparkSession, source_dir: str, load_ts: dt.datetime = LOAD_TS,
+                         later_ts: dt.datetime = LATER_TS) -> DataFrame:
+    """The product dimension's history over the snapshot and the later one, one row per version."""
+    t = read_snapshot(spark, source_dir, ("product", "subcategory", "category"))
+    later = read_table(spark, source_dir, "src_product_later")
+    parents = t["subcategory"], t["category"]
+    return product_history(product_dimension(t["product"], *parents, load_ts), later, *parents, later_ts)

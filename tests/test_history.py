@@ -1,11 +1,12 @@
 """Type-2 history: changed members close and reopen, new members open, unchanged rows stay."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from lodestar.plans.history import product_history
-from lodestar.plans.star import product_dimension
+from lodestar.plans.history import customer_history, product_history, scd2_customer_history, scd2_product_history
+from lodestar.plans.star import customer_dimension, product_dimension
 
 T1 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
@@ -41,3 +42,32 @@ def test_merging_the_same_snapshot_changes_nothing(spark):
     current = product_dimension(products, subcategory, category, T1)
     again = product_history(current, products, subcategory, category, T2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, current.collect()))
+
+
+def test_customer_who_becomes_another_is_closed_and_may_return(spark):
+    # Made-up customers: the second moves to where the first, of the same name, lives, and back again.
+    country = spark.createDataFrame([(1, "Spain", "South", "EU")], "id bigint, name string, region string, market string")
+
+    def customers(state):
+        return spark.createDataFrame([(3, "Ana Gil", "Consumer", "Madrid", 1), (5, "Ana Gil", "Consumer", state, 1)],
+                                     "id bigint, name string, segment string, state string, country_fk bigint")
+
+    current = customer_dimension(customers("Galicia"), country, T1)
+    merged = customer_history(current, customers("Madrid"), country, T2)
+    assert {(r.customer_id, r.version, r.date_to is None) for r in merged.collect()} == {(3, 1, True), (5, 1, False)}
+    back = customer_history(merged, customers("Galicia"), country, T2 + dt.timedelta(days=30))
+    found = {(r.customer_id, r.version, r.date_to is None, r.customer_tk) for r in back.collect()}
+    assert {f[:3] for f in found} == {(3, 1, True), (5, 1, False), (5, 2, True)}
+    assert sorted(f[3] for f in found) == [1, 2, 3]
+
+
+def test_history_of_the_later_snapshot(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for history, key, table in ((scd2_customer_history, "customer_id", None), (scd2_product_history, "product_id", "product")):
+        rows = history(spark, folder).collect()
+        still_open = [r[key] for r in rows if r.date_to is None]
+        assert len(still_open) == len(set(still_open)) < len(rows)
+        assert sorted(r[0] for r in rows) == list(range(1, len(rows) + 1))
+        if table:
+            later = spark.read.parquet(f"{folder}/src_{table}_later.parquet")
+            assert set(still_open) == {str(r.id) for r in later.select("id").collect()}
