@@ -29,6 +29,7 @@ from lodestar.sources.tables import (
     read_snapshot,
     register_views,
     table_path,
+    with_filled_columns,
 )
 from lodestar.sources.warehouse import (
     create_tables,
@@ -41,8 +42,12 @@ from lodestar.sources.warehouse import (
 
 
 def scan_extract_typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The extract read with its declared 22-column schema; a mismatching file fails before any row is read."""
-    return read_extract_at(spark, table_path(source_dir, EXTRACT_TABLE), EXTRACT_SCHEMA)
+    """The extract read with its declared 22-column schema.
+
+    A mismatching schema fails before any row is read; one file among many that
+    lacks a column every line must fill fails when its rows are read.
+    """
+    return with_filled_columns(read_extract_at(spark, table_path(source_dir, EXTRACT_TABLE), EXTRACT_SCHEMA))
 
 
 def scan_source_bundle(spark: SparkSession, source_dir: str) -> DataFrame:

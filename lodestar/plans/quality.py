@@ -16,7 +16,7 @@ from lodestar.plans.normalize import (
     order_lines,
     rejected_lines,
 )
-from lodestar.plans.star import build_dimensions
+from lodestar.plans.star import dimension_members
 from lodestar.sources.tables import SNAPSHOT_TABLES, read_extract, read_snapshot
 
 FUNNEL_STEPS = ("lines", "order", "order_date", "ship_date", "customer", "product", "ship_mode", "order_priority",
@@ -115,7 +115,7 @@ def join_funnel(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame]
 def audit_join_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many order lines survive each join that builds the sales fact."""
     t = read_snapshot(spark, source_dir)
-    return join_funnel(t["order_details"], t["order"], build_dimensions(t))
+    return join_funnel(t["order_details"], t["order"], dimension_members(t))
 
 
 # ---------------------------------------------------------------- extract audits

@@ -153,16 +153,15 @@ def customer_survivors(customer: DataFrame, country: DataFrame) -> DataFrame:
     return survivors(cleaned_customers(customer, country), _CUSTOMER_PLACE, "customer_id")
 
 
-def customer_dimension(customer: DataFrame, country: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def merged_customers(customer: DataFrame, country: DataFrame) -> DataFrame:
     """One row per cleaned (customer_name, country, state); the smallest record id survives.
 
-    Keys follow country, state, name (NULLs first, code-point order). The
-    survivor is picked by a grouped ``min(struct(id, ...))``, which combines
+    The survivor is picked by a grouped ``min(struct(id, ...))``, which combines
     map-side.
     """
     clean = cleaned_customers(customer, country)
     survivor = F.min(F.struct("customer_id", "segment", "region", "market")).alias("_s")
-    groups = clean.groupBy(*_CUSTOMER_PLACE).agg(survivor).select(
+    return clean.groupBy(*_CUSTOMER_PLACE).agg(survivor).select(
         F.col("_s.customer_id").alias("customer_id"),
         "customer_name",
         F.col("_s.segment").alias("segment"),
@@ -171,9 +170,13 @@ def customer_dimension(customer: DataFrame, country: DataFrame, load_ts: dt.date
         F.col("_s.region").alias("region"),
         F.col("_s.market").alias("market"),
     )
+
+
+def customer_dimension(customer: DataFrame, country: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The merged customers, numbered by country, state and name (NULLs first, code-point order)."""
     order = [F.col("country").asc_nulls_first(), F.col("state").asc_nulls_first(),
              F.col("customer_name").asc_nulls_first()]
-    keyed = dense_keys(groups, order, "customer_tk")
+    keyed = dense_keys(merged_customers(customer, country), order, "customer_tk")
     return keyed.select("customer_tk", *first_version(load_ts), "customer_id", "customer_name", "segment",
                         "state", "country", "region", "market")
 
@@ -289,6 +292,21 @@ def build_dimensions(tables: dict[str, DataFrame], load_ts: dt.datetime | None =
     }
 
 
+def dimension_members(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The natural keys of the six dimensions' rows, for jobs that need no surrogate keys.
+
+    Numbering sorts and stages customers, products and every order header; these rows come without it.
+    """
+    return {
+        "dim_date": calendar_between(tables["order"].sparkSession, *collect_bounds(tables["order"])),
+        "dim_customer": merged_customers(tables["customer"], tables["country"]).select("customer_id"),
+        "dim_product": tables["product"].select(F.col("id").alias("product_id")),
+        "dim_ship_mode": tables["ship_mode"].select(F.col("id").alias("ship_mode_id")),
+        "dim_order_priority": tables["order_priority"].select(F.col("id").alias("order_priority_id")),
+        "dim_order": tables["order"].select("order_id"),
+    }
+
+
 def build_star(tables: dict[str, DataFrame], load_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
     """All six dimensions, then the fact that points into them."""
     dims = build_dimensions(tables, load_ts)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared layout of the raw order-line extract: position of the line in the
@@ -18,6 +19,9 @@ EXTRACT_SCHEMA = T.StructType(
     + [T.StructField("order_priority", T.StringType()), T.StructField("year", T.LongType())]
 )
 
+#: Columns that every line of the extract fills.
+EXTRACT_FILLED = ("line_no", "order_id", "sales", "quantity", "discount", "profit", "shipping_cost", "year")
+
 EXTRACT_TABLE = "order_line_extract"
 
 # Model name of each operational table and the name it is stored under.
@@ -56,6 +60,20 @@ def validate_schema(found: T.StructType, declared: T.StructType, what: str) -> N
             )
 
 
+def with_filled_columns(extract: DataFrame) -> DataFrame:
+    """Extract lines that fail, naming the column, when one that every line must fill is NULL.
+
+    A file without a declared column reads as NULLs. The check is part of each
+    value, so it needs no pass of its own and holds for streams too.
+    """
+    def checked(name: str) -> Column:
+        if name not in EXTRACT_FILLED:
+            return F.col(name)
+        return F.coalesce(name, F.raise_error(F.lit(f"extract column {name!r} is missing or NULL"))).alias(name)
+
+    return extract.select(*map(checked, extract.columns))
+
+
 def read_extract_at(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
     """Read extract files with the declared schema, after checking the files' own schema.
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.plans.extract import typed_lines
 from lodestar.session import new_work_dir
-from lodestar.sources.tables import EXTRACT_SCHEMA, EXTRACT_TABLE
+from lodestar.sources.tables import EXTRACT_SCHEMA, EXTRACT_TABLE, with_filled_columns
 
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 100,
@@ -23,7 +23,8 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Start the ingest query from ``source`` files into the Parquet ``table``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps watching for new files every 30 seconds.
+    otherwise it keeps watching for new files every 30 seconds. A file that lacks a
+    column every line must fill stops the query, and nothing of its batch is kept.
     """
     stream = (
         spark.readStream.schema(EXTRACT_SCHEMA)
@@ -31,7 +32,7 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
         .parquet(source)
     )
     writer = (
-        typed_lines(stream).writeStream.format("parquet").outputMode("append")
+        typed_lines(with_filled_columns(stream)).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", table)
     )

@@ -11,6 +11,7 @@ from lodestar.model import STAR
 from lodestar.sources.csv import read_csv, write_csv
 from lodestar.sources.tables import EXTRACT_SCHEMA, read_extract_at
 from lodestar.sources.warehouse import create_tables, load_tables, write_if_any
+from lodestar.plans.pipelines import scan_extract_typed
 from lodestar.streaming.ingest import ingest_available
 
 
@@ -89,6 +90,19 @@ def test_create_tables_builds_empty_declared_tables(spark):
     assert spark.table(f"{db}.dim_date").count() == 0
 
 
+def test_one_file_without_a_filled_column_stops_batch_and_stream(spark, sf_small):
+    folder = os.path.join(scratch(), "source")
+    table = os.path.join(folder, "order_line_extract.parquet")
+    extract = spark.read.parquet(os.path.join(sf_small, "order_line_extract.parquet")).limit(5)
+    extract.write.parquet(table)
+    assert len(scan_extract_typed(spark, folder).collect()) == 5
+    extract.drop("sales").write.mode("append").parquet(table)
+    with pytest.raises(Exception, match="sales"):
+        scan_extract_typed(spark, folder).collect()
+    with pytest.raises(Exception, match="sales"):
+        ingest_available(spark, table, os.path.join(scratch(), "ingest"))
+
+
 def test_streaming_ingest_resumes_without_duplicates(spark, sf_small):
     source_root = scratch()
     incoming = os.path.join(source_root, "incoming")
