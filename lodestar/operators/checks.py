@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.model import Table
@@ -56,29 +56,19 @@ def dangling_references(child: DataFrame, table: str, column: str, parent: DataF
     """NULL and dangling values of one foreign key: (table_name, column_name, n_null, n_orphans).
 
     Child rows are first counted per key value (a partial aggregation that also
-    flattens a hot key), then the distinct values meet the parent's keys in an
-    anti join.
+    flattens a hot key), then the distinct values meet the parent's keys. One
+    aggregation of the result gives both counts, so the child is scanned once.
     """
     per_value = child.groupBy(F.col(column).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
-    nulls = per_value.where(F.col("_fk").isNull()).agg(F.sum("_n").alias("n_null"))
-    keys = parent.select(F.col(parent_key).alias("_pk"))
-    orphans = (
-        per_value.where(F.col("_fk").isNotNull())
-        .join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
-        .agg(F.sum("_n").alias("n_orphans"))
-    )
-    return _pair(nulls, orphans, table, column)
-
-
-def _pair(nulls: DataFrame, orphans: DataFrame, table: str, column: str) -> DataFrame:
-    """Combine two single-row aggregates side by side through a constant key."""
-    a = nulls.select(F.lit(1).alias("_k"), "n_null")
-    b = orphans.select(F.lit(1).alias("_k"), "n_orphans")
-    return a.join(b, "_k").select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
-        F.coalesce("n_orphans", F.lit(0)).cast("bigint").alias("n_orphans"),
-    )
+    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
+    fk, pk = F.col("_fk"), F.col("_pk")
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return per_value.join(keys, fk == pk, "left").agg(
+        rows(fk.isNull()).alias("n_null"), rows(fk.isNotNull() & pk.isNull()).alias("n_orphans"),
+    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "n_null", "n_orphans")
 
 
 def model_column_rules(table: Table, lengths: bool = True) -> list[tuple[str, str, int | None]]:

@@ -73,6 +73,7 @@ FIXED_HOLIDAYS: tuple[tuple[str, int, int, str], ...] = (
     ("Japan", 1, 1, "New Year's Day"), ("Japan", 2, 11, "National Foundation Day"), ("Japan", 4, 29, "Showa Day"),
     ("Japan", 5, 3, "Constitution Memorial Day"), ("Japan", 5, 4, "Greenery Day"), ("Japan", 5, 5, "Children's Day"),
     ("Japan", 11, 3, "Culture Day"), ("Japan", 11, 23, "Labour Thanksgiving Day"),
+    ("Japan", 12, 23, "Emperor's Birthday"),
     ("Mexico", 1, 1, "New Year's Day"), ("Mexico", 5, 1, "Labour Day"), ("Mexico", 9, 16, "Independence Day"),
     ("Mexico", 12, 25, "Christmas Day"),
     ("New Zealand", 1, 1, "New Year's Day"), ("New Zealand", 1, 2, "Day after New Year's Day"),
@@ -138,6 +139,7 @@ WEEKDAY_HOLIDAYS: tuple[tuple[str, int, int, int, str], ...] = (
     ("Mexico", 2, 2, 1, "Constitution Day"), ("Mexico", 3, 2, 3, "Benito Juárez's Birthday"),
     ("Mexico", 11, 2, 3, "Revolution Day"),
     ("New Zealand", 6, 2, 1, "Queen's Birthday"), ("New Zealand", 10, 2, 4, "Labour Day"),
+    ("Philippines", 8, 2, -1, "National Heroes Day"),
     ("United States", 1, 2, 3, "Martin Luther King Jr. Day"), ("United States", 2, 2, 3, "Washington's Birthday"),
     ("United States", 5, 2, -1, "Memorial Day"), ("United States", 9, 2, 1, "Labor Day"),
     ("United States", 10, 2, 2, "Columbus Day"), ("United States", 11, 5, 4, "Thanksgiving Day"),
@@ -193,8 +195,9 @@ def country_holidays(order: DataFrame, country: DataFrame) -> DataFrame:
     """One row per calendar day and snapshot country on which that country has a public holiday.
 
     Countries match the rules by cleaned name. Days with two holidays list both
-    names, joined by `` / ``. ``is_holiday`` is 1 on every row; a (day, country)
-    pair that is absent is a working day.
+    names, joined by `` / ``. ``is_holiday`` is 1 on every row. A (day, country)
+    pair that is absent follows none of the rules; it may still be a holiday of a
+    lunar calendar or one moved by decree.
     """
     cal = calendar(order)
     years = cal.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()

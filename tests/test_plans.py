@@ -2,6 +2,7 @@
 
 import pytest
 
+from lodestar.operators.checks import dangling_references
 from lodestar.plans import extract, quality, reports, star
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -45,3 +46,10 @@ def test_projection_and_filters_reach_the_scan(spark, sf_small):
 def test_top_ten_per_category_limits_before_the_shuffle(spark, sf_small):
     text = plan(reports.top_products_per_category(spark, sf_small))
     assert "WindowGroupLimit" in text
+
+
+def test_references_are_checked_in_one_scan_of_the_child(spark, sf_small):
+    details, order = (spark.read.parquet(f"{sf_small}/src_{name}.parquet") for name in ("order_details", "order"))
+    text = plan(dangling_references(details, "order_details", "order_fk", order, "id"))
+    text = text.split("== Initial Plan ==")[-1]
+    assert text.count("order_details.parquet") == 1
