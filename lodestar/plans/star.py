@@ -307,10 +307,26 @@ def dimension_members(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_star(tables: dict[str, DataFrame], load_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """All six dimensions, then the fact that points into them."""
+def with_surviving_customers(order: DataFrame, customer: DataFrame, country: DataFrame) -> DataFrame:
+    """Order headers of merged customer records, given to the record that survives in the customer dimension."""
+    merged = customer_survivors(customer, country).where(F.col("customer_id") != F.col("survivor_id"))
+    merged = merged.select("customer_id", "survivor_id")
+    remapped = order.join(merged, order["customer_fk"] == merged["customer_id"], "left")
+    return remapped.withColumn("customer_fk", F.coalesce("survivor_id", "customer_fk")).select(order.columns)
+
+
+def build_star(tables: dict[str, DataFrame], load_ts: dt.datetime | None = None,
+               remap_merged: bool = False) -> dict[str, DataFrame]:
+    """All six dimensions, then the fact that points into them.
+
+    Lines of customer records that were merged away have no customer in the
+    dimension and are left out; ``remap_merged`` keeps them under the survivor.
+    """
     dims = build_dimensions(tables, load_ts)
-    return {**dims, "fact_sales": sales_fact(tables["order_details"], tables["order"], dims)}
+    order = tables["order"]
+    if remap_merged:
+        order = with_surviving_customers(order, tables["customer"], tables["country"])
+    return {**dims, "fact_sales": sales_fact(tables["order_details"], order, dims)}
 
 
 # ---------------------------------------------------------------- jobs

@@ -89,10 +89,20 @@ def read_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_extract_at(spark, table_path(source_dir, EXTRACT_TABLE))
 
 
+def with_plain_dates(order: DataFrame) -> DataFrame:
+    """Order headers with their dates as DATE, also where a database delivers text or timestamps.
+
+    The day is the one written there; a timestamp's day is that of the session's time zone.
+    """
+    other = [c for c in ("order_date", "ship_date") if order.schema[c].dataType != T.DateType()]
+    return order.withColumns({c: F.col(c).cast("date") for c in other}) if other else order
+
+
 def read_snapshot(spark: SparkSession, source_dir: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """The operational tables of a source folder, keyed by model name (``order``, ...)."""
     wanted = names or tuple(SNAPSHOT_TABLES)
-    return {name: read_table(spark, source_dir, SNAPSHOT_TABLES[name]) for name in wanted}
+    tables = {name: read_table(spark, source_dir, SNAPSHOT_TABLES[name]) for name in wanted}
+    return {name: with_plain_dates(table) if name == "order" else table for name, table in tables.items()}
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:
