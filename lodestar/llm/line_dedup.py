@@ -1,9 +1,11 @@
-"""Remove blocks of lines that occur in more than one place of a corpus.
+"""Remove runs of lines that occur in more than one place of a corpus.
 
 A rolling hash over the hashes of neighbouring lines chooses where blocks begin:
 at its local minima. Lines inserted or removed elsewhere therefore don't shift the
-blocks, and equal passages fall into equal blocks. A block has two lines at least.
-Digests find the blocks that may repeat; only their texts are then compared.
+blocks, and long equal passages fall into equal blocks. Short passages and the edges
+of long ones hold no whole block, so every pair of neighbouring lines is looked up
+too; overlapping repeated pairs make up a repeated run of any length. Digests find
+what may repeat; only those texts are then compared.
 """
 
 from __future__ import annotations
@@ -28,59 +30,90 @@ def _block_starts(lines: Column) -> Column:
     return let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
 
 
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+
+
+def _joined(lines: Column, start: Column, n: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, n), "\n")
+
+
 def line_blocks(text: Column) -> Column:
-    """The text as an array of blocks (lines, text); joined by line feeds they give the text again."""
+    """The text as an array of blocks (start, lines, text); joined by line feeds they give the text again."""
 
     def cut(lines: Column) -> Column:
         def blocks(starts: Column) -> Column:
-            end = lambda k: F.coalesce(F.get(starts, k + 1), F.size(lines))
+            size = lambda start, k: F.coalesce(F.get(starts, k + 1), F.size(lines)) - start
             part = lambda start, k: F.struct(
-                (end(k) - start).alias("lines"),
-                F.array_join(F.slice(lines, start + 1, end(k) - start), "\n").alias("text"),
+                start.alias("start"), size(start, k).alias("lines"), _joined(lines, start, size(start, k)).alias("text")
             )
             return F.transform(starts, part)
 
         return let(_block_starts(lines), blocks)
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n", -1), cut)
+    return let(_lines(text), cut)
+
+
+def _passages(text: Column) -> Column:
+    """Every pair of neighbouring lines and every longer block, as an array of (start, lines, digest)."""
+    passage = lambda start, lines, digest: F.struct(start.alias("start"), lines.alias("lines"), digest.alias("digest"))
+
+    def pairs(hashes: Column) -> Column:
+        pair = lambda h, i: passage(i, F.lit(2), F.xxhash64(h, F.get(hashes, i + 1)))
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - 1), pair)
+
+    longer = F.filter(line_blocks(text), lambda b: b["lines"] > 2)
+    blocks = F.transform(longer, lambda b: passage(b["start"], b["lines"], F.xxhash64(b["text"])))
+    return F.concat(let(F.transform(_lines(text), lambda line: F.xxhash64(line)), pairs), blocks)
 
 
 def remove_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every block of two or more lines that stands elsewhere too, except where it stands first.
+    """Remove every run of two or more lines that stands elsewhere too, except where it stands first.
 
-    First is the smallest id, then the place in the text. All columns are returned,
-    the text without those blocks, and two more: ``n_lines`` of the input and
-    ``n_removed_lines``. A text that consists of repeated blocks becomes empty; a null
-    text stays null with no lines. Rows that repeat in id and text count as one
+    First is the smallest id, then the place in the text. A line goes if it and a
+    neighbour stood next to each other before; blank lines count like others. All
+    columns are returned, the text without those lines, and two more: ``n_lines`` of the
+    input and ``n_removed_lines``. A text that consists of repeated runs becomes empty; a
+    null text stays null with no lines. Rows that repeat in id and text count as one
     document and keep the same lines. Input columns named like the two new ones are
     replaced.
     """
     docs = documents.withColumn("__row", F.xxhash64(id_col, text_col))
-    blocks = docs.select("__row", F.posexplode(line_blocks(F.col(text_col))).alias("at", "block"))
-    blocks = blocks.where("block.lines > 1").select("__row", "at", F.xxhash64("block.text").alias("digest"))
-    # Within one text a block may repeat as well, so places are counted, not texts.
-    twice = blocks.distinct().groupBy("digest").count().where("count > 1").select("digest")
-    suspects = blocks.join(twice, "digest", "left_semi").groupBy("__row").agg(F.collect_set("at").alias("places"))
-    texts = docs.select("__row", F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(suspects, "__row")
-    chosen = let(line_blocks(F.col("text")), lambda b: F.transform("places", lambda i: F.struct(i.alias("at"), F.get(b, i)["text"].alias("text"))))
-    found = texts.select("__row", "id", F.explode(chosen).alias("b")).select("__row", "id", "b.at", "b.text")
-    place = F.struct("id", "__row", "at")
-    same = found.groupBy("text").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(same.select("text", "first"), "text").where(place != F.col("first"))
-    gone = later.groupBy("__row").agg(F.collect_set("at").alias("__gone"))
-
-    marked = docs.join(gone, "__row", "left").withColumn("__blocks", line_blocks(F.col(text_col)))
-    removed = lambda _, i: F.array_contains("__gone", i)
-    left = F.array_join(F.transform(F.filter("__blocks", lambda b, i: ~removed(b, i)), lambda b: b["text"]), "\n")
-    lines = lambda blocks: F.aggregate(blocks, F.lit(0), lambda n, b: n + b["lines"]).cast("long")
+    passages = docs.select("__row", F.col(id_col).alias("id"), F.inline(_passages(F.col(text_col))))
+    # Within one text a passage may repeat as well, so places are counted, not texts.
+    place = F.xxhash64("__row", "start")
+    twice = passages.groupBy("digest").agg(F.min(place).alias("one"), F.max(place).alias("other"))
+    suspects = passages.join(twice.where("one != other").select("digest"), "digest", "left_semi")
+    wanted = suspects.groupBy("__row").agg(F.collect_set(F.struct("start", "lines", "digest")).alias("places"))
+    texts = docs.select("__row", F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "__row")
+    passage = lambda lines: F.transform(
+        "places", lambda p: F.struct(p["start"], p["lines"], p["digest"], _joined(lines, p["start"], p["lines"]).alias("text"))
+    )
+    found = texts.select("__row", "id", F.inline(let(_lines(F.col("text")), passage)))
+    # Where texts of one digest differ, a second one tells them apart, so each text is sent only once.
+    found = found.withColumn("second", F.xxhash64("text", F.lit(1)))
+    place = F.struct("id", "__row", "start")
+    same = found.groupBy("digest", "second", "text").agg(F.min(place).alias("first"))
+    same = same.groupBy("digest", "second").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
+    later = found.join(same, ["digest", "second"]).where(place != F.col("first"))
+    later = later.select("__row", F.explode(F.expr("sequence(start, start + lines - 1)")).alias("line"))
+    gone = later.groupBy("__row").agg(F.collect_set("line").alias("__gone"))
+
+    marked = docs.join(gone, "__row", "left")
+
+    def without_gone(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    left = let(_lines(F.col(text_col)), without_gone)
     result = marked.withColumns(
         {
-            "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(lines(F.col("__blocks"))),
-            "n_removed_lines": F.when(F.col("__gone").isNull(), 0).otherwise(lines(F.filter("__blocks", removed))),
+            "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(_lines(F.col(text_col)))).cast("long"),
+            "n_removed_lines": F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long"),
             text_col: F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(left),
         }
     )
-    return result.drop("__row", "__gone", "__blocks")
+    return result.drop("__row", "__gone")
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -158,6 +158,25 @@ def test_line_blocks_give_the_text_again_and_repeats_go(spark, documents, texts)
     assert found[1]["n_removed_lines"] >= 12 and found[1]["text"].startswith("second a\nsecond b")
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    draw = random.Random(5)
+    own = lambda i: [f"line {i} {k}" for k in range(draw.randint(1, 6))]
+    runs = [[f"run {r} {k}" for k in range(2 + r % 4)] for r in range(12)]
+    made = [(i, own(i) + runs[i % 12] + [f"line {i} after"] + draw.choice(runs)) for i in range(40)]
+    made += [(40, ["a", "a", "a", "a"]), (41, ["run 0 0"]), (42, made[3][1])]
+    seen, expected = set(), {}
+    for i, lines in made:
+        gone = set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {k, k + 1} if pair in seen else set()
+            seen.add(pair)
+        expected[i] = (len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone))
+    rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in made], "doc_id long, text string").repartition(3)
+    found = line_dedup.remove_repeated_blocks(rows).select("doc_id", "n_lines", "n_removed_lines", "text").collect()
+    # Within one text, places count in order as well, so one "a" of the four stays.
+    assert {r[0]: tuple(r[1:]) for r in found} == expected
+
+
 def test_licence_notices(spark):
     rows = [(1, "code\nReleased under the MIT License."), (2, "This work is licensed under the GNU general public license, version 3"), (3, "a licence"), (4, None), (5, "")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
