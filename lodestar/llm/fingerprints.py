@@ -1,11 +1,13 @@
 """Order-sensitive fingerprints of texts: order MinHash.
 
 A text is seen as its k-mers of words, each numbered by its occurrence, so that
-repeats count. For each component of the fingerprint a hash function of its own
-picks the smallest k-mers; they are put back into text order and hashed together.
-Two texts share a component if they have the same k-mers in the same order there,
-which makes the share of equal components fall with the edit distance, and not
-only with the difference of the sets.
+repeats count. All k-mers are dealt by their hash into as many ranges as the
+fingerprint has components, and each component takes the two smallest from the
+start of its range on; they are put back into text order and hashed together. Where
+a range has too few, those of the next ranges follow, after the last range the first.
+So every k-mer counts, however long the text is. Two texts share a component if they
+have the same k-mers in the same order there, which makes the share of equal
+components fall with the edit distance, and not only with the difference of the sets.
 """
 
 from __future__ import annotations
@@ -16,12 +18,11 @@ from pyspark.sql import functions as F
 from lodestar.llm.tables import let, read_documents, words_of
 from lodestar.operators.keys import dense_keys
 
+_RANGE_BITS = 6
 #: Components of a fingerprint.
-COMPONENTS = 64
+COMPONENTS = 1 << _RANGE_BITS
 #: Words in a k-mer; a shorter text is one k-mer.
 KMER_WORDS = 2
-#: So many k-mers with the smallest hashes stand for a text; each component picks two of them.
-SKETCH = 48
 _PLACE_BITS = 28
 _PLACE = (1 << _PLACE_BITS) - 1
 
@@ -63,27 +64,34 @@ def _numbered(kmers: Column) -> Column:
     return let(kmers, both)
 
 
+def _range_starts(kmers: Column) -> Column:
+    """For each component, the position of the first k-mer from the start of its range on."""
+    lowest = -COMPONENTS // 2
+    range_of = lambda i: F.shiftright(F.get(kmers, i), 64 - _RANGE_BITS).cast("int")
+    is_first = lambda x, i: F.coalesce(range_of(i) != range_of(i - 1), F.lit(True))
+    firsts = F.filter(F.transform(kmers, lambda x, i: F.when(is_first(x, i), i)), lambda i: i.isNotNull())
+    # A k-mer also serves the empty ranges before its own; the first one those after the last.
+    served = lambda i: F.array_repeat(i, range_of(i) - F.coalesce(range_of(i - 1), F.lit(lowest - 1)))
+    after = F.array_repeat(F.lit(0), -lowest - 1 - F.coalesce(range_of(F.size(kmers) - 1), F.lit(lowest - 1)))
+    return F.concat(F.flatten(F.transform(firsts, served)), after)
+
+
 def fingerprint(text: Column) -> Column:
     """The text's components as an array of integers; texts without words have equal ones."""
-    hash_bits = 64 - _PLACE_BITS
-    # The smallest k-mers, sorted by place in the text.
-    by_place = lambda x: F.shiftleft(x, hash_bits).bitwiseOR(F.shiftrightunsigned(x, _PLACE_BITS))
-    chosen = F.sort_array(F.transform(F.slice(_numbered(_kmers(words_of(text))), 1, SKETCH), by_place))
-    only_hash = F.transform(chosen, lambda x: x.bitwiseAND(F.lit((1 << hash_bits) - 1)))
-
-    def component(kmers: Column, number: Column) -> Column:
-        ranked = F.transform(kmers, lambda x, i: F.xxhash64(x, number).bitwiseAND(F.lit(~63)).bitwiseOR(i.cast("long")))
-        place = lambda x: x.bitwiseAND(F.lit(63)).cast("int")
-
-        def in_order(smallest: Column) -> Column:
-            one, two = place(F.get(smallest, F.lit(0))), place(F.get(smallest, F.lit(1)))
-            pair = F.xxhash64(F.get(kmers, F.least(one, two)), F.get(kmers, F.greatest(one, two)))
+
+    def components(kmers: Column) -> Column:
+        place = lambda x: x.bitwiseAND(F.lit(_PLACE))
+        digest = lambda x: F.shiftright(x, _PLACE_BITS)
+
+        def component(i: Column) -> Column:
+            one, two = F.get(kmers, i), F.get(kmers, F.when(i + 1 < F.size(kmers), i + 1).otherwise(0))
+            in_order = place(one) <= place(two)
+            pair = F.xxhash64(digest(F.when(in_order, one).otherwise(two)), digest(F.when(in_order, two).otherwise(one)))
             return pair.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
 
-        return let(F.slice(F.sort_array(ranked), 1, 2), in_order)
+        return F.transform(_range_starts(kmers), component)
 
-    numbers = F.sequence(F.lit(1), F.lit(COMPONENTS))
-    return let(only_hash, lambda kmers: F.transform(numbers, lambda number: component(kmers, number)))
+    return let(_numbered(_kmers(words_of(text))), components)
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -196,6 +196,19 @@ def test_fingerprints_follow_edits(documents, texts):
     assert alike(20, 73) > alike(20, 21)
 
 
+def test_fingerprints_of_longer_and_shorter_copies_stay_alike(spark):
+    draw = random.Random(11)
+    rows = []
+    for i in range(20):
+        w = ["".join(draw.choices("abcdefghij", k=7)) for _ in range(2500)]
+        rows.append((" ".join(w[:2000]), " ".join(w), " ".join(w[:1000])))
+    own, longer, half = (fingerprints.fingerprint(F.col(c)) for c in ("own", "longer", "half"))
+    pairs = spark.createDataFrame(rows, "own string, longer string, half string").select(own.alias("own"), longer.alias("longer"), half.alias("half"))
+    found = pairs.agg(F.avg(fingerprints.likeness(F.col("own"), F.col("longer"))), F.avg(fingerprints.likeness(F.col("own"), F.col("half")))).first()
+    # Both k-mers of a component must be shared: the square of the shared part.
+    assert found[0] == pytest.approx(0.8**2, abs=0.05) and found[1] == pytest.approx(0.5**2, abs=0.05)
+
+
 def test_benchmark_items_are_found(spark, documents, texts):
     long = next(t for i, t in texts if len(words(t)) > 60)
     items = [(1, " ".join(words(long)[10:40])), (2, "nothing of this stands anywhere in the texts"), (3, ""), (4, None)]
