@@ -25,7 +25,7 @@ from lodestar.llm.words import slices, text_bytes
 ORDER = 2
 #: The most frequent bytes have a symbol each; all others share one.
 SYMBOLS = 128
-#: Learning draws about so many texts of each language at most.
+#: Learning draws about so many different texts of each language at most.
 TEXTS_PER_LANGUAGE = 2_000
 UNDETERMINED = "und"
 
@@ -74,14 +74,19 @@ def _bits(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(documents: DataFrame, text_col: str = "text", language_col: str = "lang") -> LanguageModel:
-    """Learn every language that has a text; rows without text or language are left out."""
+    """Learn every language that has a text; rows without text or language are left out.
+
+    Copies of a text count once in its language, so they neither crowd out others nor
+    change the chance of being drawn.
+    """
     rows = documents.select(F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language"))
     rows = rows.where("text is not null and text != '' and language is not null")
-    texts = rows.groupBy("language").count()
+    texts = rows.select("language", F.xxhash64("text").alias("digest")).distinct().groupBy("language").count()
     share = F.least(F.lit(1.0), TEXTS_PER_LANGUAGE / F.col("count")).alias("share")
-    drawn = rows.join(texts.select("language", share), "language")
+    # There are few languages, and one may have most of the rows: send the shares, not the texts.
+    drawn = rows.join(F.broadcast(texts.select("language", share)), "language")
     drawn = drawn.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
-    counts = drawn.select("text", "language").mapInArrow(_count, "language string, triple long, n long")
+    counts = drawn.select("text", "language").distinct().mapInArrow(_count, "language string, triple long, n long")
     found = counts.groupBy("language", "triple").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["language"].unique())
     triple, n = found["triple"].to_numpy(dtype=np.int64), found["n"].to_numpy()

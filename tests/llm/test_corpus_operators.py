@@ -131,6 +131,16 @@ def test_models_tell_classes_apart(spark):
     assert [r["language"] for r in found] == ["und", "und", "und", "aa"]
 
 
+def test_languages_of_few_different_texts_are_learnt(spark):
+    # Many copies of two texts in one language, and more different texts than are drawn in the other.
+    copies = spark.range(20_000).selectExpr("if(id % 2 = 0, 'anata onu tina', 'tano einu atti') as text", "'aa' as lang")
+    others = spark.range(5_000).selectExpr("concat('krz pskt zrk ', translate(id, '0123456789', 'kprstzubdg')) as text", "'bb' as lang")
+    model = language_id.fit_languages(copies.union(others))
+    assert model.languages == ["aa", "bb"]
+    found = language_id.identify_languages(spark.createDataFrame([(1, "tina anata"), (2, "pskt krz")], "doc_id long, text string"), model)
+    assert {r["doc_id"]: r["language"] for r in found.collect()} == {1: "aa", 2: "bb"}
+
+
 def test_mix_reaches_targets(documents, texts):
     mixed = mixing.mix_sources(documents).select("doc_id", "source", "size", "source_size", "target", "places").collect()
     assert {r["doc_id"]: r["size"] for r in mixed} == {i: len(words(t)) for i, t in texts}
