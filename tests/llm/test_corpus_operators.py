@@ -193,6 +193,22 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["license"]) for r in found] == [(1, "MIT"), (2, "GPL-3.0")]
 
 
+def test_whole_licences_and_notices_within_lines(spark):
+    known = dict(licenses.TEXTS)
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0"} <= set(known)
+    made = [(name, f"Some program\n\nCopyright somebody\n\n{text}\nand code after it") for name, text in known.items()]
+    header = next(t for name, t in licenses.TEMPLATES if name == "GPL-2.0" and "redistribute" in t).split()
+    wrapped = "\n#\n".join("# " + " ".join(header[i : i + 9]) for i in range(0, len(header), 9))
+    made.append(("GPL-2.0", f"#!/bin/sh\n{wrapped}\n#\necho done"))
+    made.append(("MIT", "a long line of words that say much before it is released under the MIT license. And " + "more words " * 9))
+    made.append((None, "you can use and copy the software under the terms of a contract " * 30))
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(made)], "doc_id long, text string")
+    found = {}
+    for r in licenses.find_licenses(rows.union(rows.limit(3))).collect():
+        found.setdefault(r["doc_id"], []).append(r["license"])
+    assert found == {i: [name] for i, (name, _) in enumerate(made) if name}
+
+
 def test_fingerprints_follow_edits(documents, texts):
     found = {r["doc_id"]: r for r in fingerprints.with_next_halves(documents).collect()}
     order = sorted(texts, reverse=True)
