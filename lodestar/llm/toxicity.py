@@ -26,8 +26,6 @@ from lodestar.llm.words import slices, text_bytes
 ORDER = 5
 #: What Kneser-Ney smoothing takes off every count.
 DISCOUNT = 0.75
-#: The model keeps so many sequences at most, the most frequent; others count as unseen.
-MAX_SEQUENCES = 1 << 21
 #: So many of a text's words decide on its score.
 TOP_WORDS = 2
 #: Scores from here on mean toxic.
@@ -185,15 +183,17 @@ def _place_threshold(model: ToxicityModel, texts: pa.Table) -> None:
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0; rows without a text or a label are left out.
 
-    Without any toxic or any ordinary text the model finds nothing suspicious.
+    Without any toxic or any ordinary text the model finds nothing suspicious. The model
+    keeps every sequence that occurs, however rare, so it has to fit in memory: its size
+    follows the number of different sequences, not that of the texts.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where("text is not null and toxic in (0, 1)")
     aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
     counts = rows.where(~aside).mapInArrow(_count, "sequence long, ordinary long, toxic long")
     counts = counts.groupBy("sequence").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    most = counts.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "sequence").limit(MAX_SEQUENCES).toArrow()
-    sequence, ordinary, toxic = (most.column(c).to_numpy() for c in ("sequence", "ordinary", "toxic"))
+    every = counts.toArrow()
+    sequence, ordinary, toxic = (every.column(c).to_numpy() for c in ("sequence", "ordinary", "toxic"))
     if not ordinary.sum() or not toxic.sum():
         nothing = np.zeros(0)
         return ToxicityModel(nothing.astype(np.int64), nothing, nothing.astype(np.int64), nothing, cut=1.0, slope=4.0)

@@ -131,6 +131,17 @@ def test_models_tell_classes_apart(spark):
     assert [r["language"] for r in found] == ["und", "und", "und", "aa"]
 
 
+def test_rare_toxic_sequences_are_kept_among_millions(spark):
+    # Made-up words: each ordinary one stands twice in its text, each toxic one only once.
+    word = "lower(conv(hex(xxhash64(id)), 16, 36))"
+    ordinary = spark.range(500_000).selectExpr(f"concat({word}, ' ', {word}) as text", "0 as toxic")
+    toxic = spark.range(-50, 0).selectExpr(f"{word} as text", "1 as toxic").cache()
+    model = toxicity.fit_toxicity(ordinary.union(toxic))
+    learnt = toxic.where(F.pmod(F.xxhash64("text"), F.lit(toxicity.CALIBRATION_SHARE)) != 0).toArrow()
+    found, inside, _ = toxicity._sequences(learnt.column("text").combine_chunks())
+    assert inside.sum() > 300 and set(found[inside].tolist()) <= set(model.sequences.tolist())
+
+
 def test_languages_of_few_different_texts_are_learnt(spark):
     # Many copies of two texts in one language, and more different texts than are drawn in the other.
     copies = spark.range(20_000).selectExpr("if(id % 2 = 0, 'anata onu tina', 'tano einu atti') as text", "'aa' as lang")
