@@ -85,7 +85,9 @@ def remove_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     twice = passages.groupBy("digest").agg(F.min(place).alias("one"), F.max(place).alias("other"))
     suspects = passages.join(twice.where("one != other").select("digest"), "digest", "left_semi")
     wanted = suspects.groupBy("__row").agg(F.collect_set(F.struct("start", "lines", "digest")).alias("places"))
-    texts = docs.select("__row", F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "__row")
+    texts = docs.select("__row", F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # A single line is no passage, so such texts needn't be sent.
+    texts = texts.where(F.contains("text", F.lit("\n"))).join(wanted, "__row")
     passage = lambda lines: F.transform(
         "places", lambda p: F.struct(p["start"], p["lines"], p["digest"], _joined(lines, p["start"], p["lines"]).alias("text"))
     )
@@ -93,7 +95,7 @@ def remove_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     # Where texts of one digest differ, a second one tells them apart, so each text is sent only once.
     found = found.withColumn("second", F.xxhash64("text", F.lit(1)))
     place = F.struct("id", "__row", "start")
-    same = found.groupBy("digest", "second", "text").agg(F.min(place).alias("first"))
+    same = found.groupBy("digest", "text").agg(F.min(place).alias("first")).withColumn("second", F.xxhash64("text", F.lit(1)))
     same = same.groupBy("digest", "second").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
     later = found.join(same, ["digest", "second"]).where(place != F.col("first"))
     later = later.select("__row", F.explode(F.expr("sequence(start, start + lines - 1)")).alias("line"))
