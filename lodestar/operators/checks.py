@@ -106,6 +106,24 @@ def check_tables(spark: SparkSession, tables: dict[str, DataFrame], model: dict[
     }
 
 
+def refused_rows(tables: dict[str, DataFrame], model: dict[str, Table]) -> DataFrame:
+    """For every column with a rule, the rows that break one: (table_name, column_name, n_refused).
+
+    A row is refused for a NULL where none may be, a text that is too long, a key that
+    another row has too, or a reference without target; NULL references pass.
+    """
+    found = []
+    for name, table in model.items():
+        rules = [(table.primary_key, "not_null", None), *model_column_rules(table)]
+        counts = [column_violations(tables[name], name, rules).withColumnRenamed("n_bad", "n")]
+        counts += [duplicate_keys(tables[name], name, key).select("table_name", F.col("key_column").alias("column_name"), F.col("n_dup_rows").alias("n"))
+                   for key in (table.primary_key, *table.unique)]
+        counts += [dangling_references(tables[name], name, column, tables[parent], model[parent].primary_key)
+                   .withColumnRenamed("n_orphans", "n") for column, parent in table.references.items()]
+        found += [c.select("table_name", "column_name", "n") for c in counts]
+    return _union(found).groupBy("table_name", "column_name").agg(F.sum("n").alias("n_refused"))
+
+
 def failures(checks: dict[str, DataFrame]) -> list[str]:
     """Human-readable list of broken rules (collects only the rows that report a violation)."""
     out = [f"{r.table_name}.{r.column_name}: {r.rule} broken by {r.n_bad} rows"

@@ -15,24 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.model import NORMALISED, STAR, load_order
-from lodestar.operators.checks import check_tables, failures
+from lodestar.operators.checks import check_tables, column_violations, failures
 from lodestar.plans.normalize import normalise, rejected_lines
 from lodestar.plans.star import STAR_TABLES, build_star
 from lodestar.session import new_work_dir
 from lodestar.sources.csv import read_csv, write_csv
 from lodestar.sources.tables import (
+    EXTRACT_FILLED,
     EXTRACT_SCHEMA,
     EXTRACT_TABLE,
     SNAPSHOT_TABLES,
     read_extract,
-    read_extract_at,
     read_snapshot,
+    read_whole_extract_at,
     register_views,
     table_path,
-    with_filled_columns,
 )
 from lodestar.sources.warehouse import (
-    create_tables,
     inventory,
     load_tables,
     save_as_tables,
@@ -44,10 +43,10 @@ from lodestar.sources.warehouse import (
 def scan_extract_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The extract read with its declared 22-column schema.
 
-    A mismatching schema fails before any row is read; one file among many that
-    lacks a column every line must fill fails when its rows are read.
+    A column of another type in any file fails before a row is read; a file that lacks
+    a column fails, with both named, when its rows are read.
     """
-    return with_filled_columns(read_extract_at(spark, table_path(source_dir, EXTRACT_TABLE), EXTRACT_SCHEMA))
+    return read_whole_extract_at(spark, table_path(source_dir, EXTRACT_TABLE))
 
 
 def scan_source_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,32 +118,6 @@ def warehouse_inventory(spark: SparkSession, source_dir: str, database: str | No
     return inventory(spark, db)
 
 
-def create_warehouse_schema(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Recreate the normalised model's empty tables in a database, then load the snapshot into them.
-
-    The tables are dropped and created from their declared specifications
-    (children dropped first, parents created first); the snapshot rows are then
-    inserted parents first, each column cast to its declared type. One row per
-    table: its declared column count, primary key, number of references and the
-    rows it holds afterwards. Parquet tables do not enforce NOT NULL, keys or
-    references; the checks jobs count those rules.
-    """
-    db = database or f"normalised_{uuid.uuid4().hex[:10]}"
-    order = create_tables(spark, NORMALISED, db, new_work_dir(spark, db))
-    tables = read_snapshot(spark, source_dir)
-    for name in order:
-        spec = NORMALISED[name]
-        typed = tables[name].select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
-        typed.write.insertInto(f"`{db}`.`{name}`")
-    rows = [
-        (name, len(NORMALISED[name].columns), NORMALISED[name].primary_key, len(NORMALISED[name].references),
-         spark.table(f"`{db}`.`{name}`").count())
-        for name in order
-    ]
-    return spark.createDataFrame(rows, "table_name string, n_columns int, primary_key string, n_references int, "
-                                       "n_rows bigint")
-
-
 def load_star(spark: SparkSession, star: dict[str, DataFrame], target: str, mode: str = "overwrite") -> DataFrame:
     """Load the star tables present in ``star`` into ``target``; see :func:`load_tables`."""
     return load_tables(spark, star, STAR, target, mode)
@@ -164,12 +137,15 @@ class IntegrityError(RuntimeError):
 def run_etl(spark: SparkSession, source_dir: str, target: str, load_ts: dt.datetime | None = None) -> DataFrame:
     """Extract the snapshot and the extract, build the star, check it and load it; return the load audit.
 
-    The extract is read and its schema validated, but the star is built from the
-    snapshot tables alone. The checks run on the built tables before any write;
-    the load is a full refresh, so reruns replace rather than add rows.
+    The extract's lines are checked for the columns that each must fill, but the star
+    is built from the snapshot tables alone. The checks run before any write; the
+    load is a full refresh, so reruns replace rather than add rows.
     """
     tables = read_snapshot(spark, source_dir)
-    read_extract(spark, source_dir)
+    lines = column_violations(read_extract(spark, source_dir), EXTRACT_TABLE, [(c, "not_null", None) for c in EXTRACT_FILLED])
+    unfilled = [f"{r.table_name}.{r.column_name}: NULL in {r.n_bad} lines" for r in lines.where("n_bad > 0").collect()]
+    if unfilled:
+        raise IntegrityError("; ".join(unfilled))
     star = build_star(tables, load_ts)
     # Parquet text has no length limit, so keys, NOT NULL columns and references are checked.
     problems = failures(check_tables(spark, star, STAR, lengths=False))

@@ -60,22 +60,39 @@ def validate_schema(found: T.StructType, declared: T.StructType, what: str) -> N
             )
 
 
+#: What a text column holds for the lines of a file that lacks it.
+_ABSENT = "column absent from file 6f1d1c0e-2f0b-4c57-9a0e-3f6f0c9b7a52"
+
+
+def marking_absent_columns(schema: T.StructType) -> T.StructType:
+    """The schema with a default for text columns, which Parquet readers give to files without the column.
+
+    Without it, such files read as NULLs and can't be told from files whose column is empty.
+    """
+    default = {"CURRENT_DEFAULT": f"'{_ABSENT}'", "EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    return T.StructType([
+        T.StructField(f.name, f.dataType, True, default) if isinstance(f.dataType, T.StringType) else f for f in schema.fields
+    ])
+
+
 def with_filled_columns(extract: DataFrame) -> DataFrame:
-    """Extract lines that fail, naming the column, when one that every line must fill is NULL.
+    """Extract lines that fail, naming column and file, when a file lacks a column or one that every line fills is NULL.
 
-    A file without a declared column reads as NULLs. The check is part of each
-    value, so it needs no pass of its own and holds for streams too.
+    The extract must be read with :func:`marking_absent_columns`. The check is part
+    of each value, so it needs no pass of its own and holds for streams too.
     """
-    def checked(name: str) -> Column:
-        if name not in EXTRACT_FILLED:
-            return F.col(name)
-        return F.coalesce(name, F.raise_error(F.lit(f"extract column {name!r} is missing or NULL"))).alias(name)
+    def checked(field: T.StructField) -> Column:
+        name, value = field.name, F.col(field.name)
+        absent = value == _ABSENT if isinstance(field.dataType, T.StringType) else F.lit(False)
+        bad = absent | value.isNull() if name in EXTRACT_FILLED else F.coalesce(absent, F.lit(False))
+        problem = F.concat(F.lit(f"extract column {name!r} is missing or NULL in "), F.input_file_name())
+        return F.when(bad, F.raise_error(problem)).otherwise(value).alias(name)
 
-    return extract.select(*map(checked, extract.columns))
+    return extract.select(*map(checked, extract.schema.fields))
 
 
 def read_extract_at(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
-    """Read extract files with the declared schema, after checking the files' own schema.
+    """Read extract files with the declared schema, after checking the schema of one of them.
 
     The file schema comes from Parquet metadata only; no value is read or
     inferred before the check passes.
@@ -84,6 +101,16 @@ def read_extract_at(spark: SparkSession, path: str, schema: T.StructType = EXTRA
     return spark.read.schema(schema).parquet(path)
 
 
+def read_whole_extract_at(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
+    """Read extract files with the declared schema, checking every single file.
+
+    A distributed pass over the files' metadata finds columns of another type, and a
+    column that only some files lack fails when their lines are read.
+    """
+    validate_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, path)
+    return with_filled_columns(spark.read.schema(marking_absent_columns(schema)).parquet(path))
+
+
 def read_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line extract of a source folder, with its declared schema."""
     return read_extract_at(spark, table_path(source_dir, EXTRACT_TABLE))

@@ -8,10 +8,12 @@ part-way, ends with the same contents as one clean run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.model import Table, load_order
+from lodestar.model import Column, Table, load_order
 
 
 def table_location(target: str, table: str) -> str:
@@ -83,17 +85,47 @@ def inventory(spark: SparkSession, database: str) -> DataFrame:
     return out
 
 
+#: Prefix of the table properties that hold a table's rules.
+_RULE = "rule."
+
+
+def _rules(table: Table) -> dict[str, str]:
+    """A table's keys, references, NOT NULL columns and text lengths as table properties."""
+    rules = {"primary_key": table.primary_key, "unique": ",".join(table.unique),
+             "not_null": ",".join(c.name for c in table.columns if not c.nullable)}
+    rules |= {f"max_length.{c.name}": str(c.max_length) for c in table.columns if c.max_length is not None}
+    rules |= {f"references.{column}": parent for column, parent in table.references.items()}
+    return {_RULE + key: value for key, value in rules.items()}
+
+
 def create_tables(spark: SparkSession, model: dict[str, Table], database: str, location: str) -> list[str]:
-    """Drop and recreate the empty tables of ``model`` in ``database`` with their declared schemas.
+    """Drop and recreate the empty tables of ``model`` in ``database`` with their declared schemas and rules.
 
     Children are dropped before parents and created after them. Spark's Parquet
-    tables do not enforce NOT NULL, keys or references; the integrity checks of
-    :mod:`lodestar.operators.checks` stand in for them before each load.
+    tables do not enforce NOT NULL, keys or references; they keep them as table
+    properties, which :func:`declared_tables` reads for the checks before a load.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     order = load_order(model)
     for name in reversed(order):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     for name in order:
-        spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=model[name].schema)
+        columns = ", ".join(f"`{c.name}` {c.dtype.simpleString()}{'' if c.nullable else ' NOT NULL'}" for c in model[name].columns)
+        rules = ", ".join(f"'{key}' = '{value}'" for key, value in _rules(model[name]).items())
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet TBLPROPERTIES ({rules})")
     return order
+
+
+def declared_tables(spark: SparkSession, database: str, names: Iterable[str]) -> dict[str, Table]:
+    """Tables of a database with the columns and rules that the catalog holds for them."""
+    found = {}
+    for name in names:
+        rows = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}`").collect()
+        rules = {r["key"].removeprefix(_RULE): r["value"] for r in rows if r["key"].startswith(_RULE)}
+        listed = {key: tuple(filter(None, rules.get(key, "").split(","))) for key in ("unique", "not_null")}
+        lengths = {key.removeprefix("max_length."): int(value) for key, value in rules.items() if key.startswith("max_length.")}
+        columns = tuple(Column(f.name, f.dataType, f.name not in listed["not_null"], lengths.get(f.name))
+                        for f in spark.table(f"`{database}`.`{name}`").schema.fields)
+        references = {c.name: rules[f"references.{c.name}"] for c in columns if f"references.{c.name}" in rules}
+        found[name] = Table(name, columns, rules.get("primary_key", ""), listed["unique"], references)
+    return found

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.plans.extract import typed_lines
 from lodestar.session import new_work_dir
-from lodestar.sources.tables import EXTRACT_SCHEMA, EXTRACT_TABLE, with_filled_columns
+from lodestar.sources.tables import EXTRACT_SCHEMA, EXTRACT_TABLE, marking_absent_columns, with_filled_columns
 
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 100,
@@ -24,10 +24,10 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps watching for new files every 30 seconds. A file that lacks a
-    column every line must fill stops the query, and nothing of its batch is kept.
+    column stops the query, and nothing of its batch is kept.
     """
     stream = (
-        spark.readStream.schema(EXTRACT_SCHEMA)
+        spark.readStream.schema(marking_absent_columns(EXTRACT_SCHEMA))
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
