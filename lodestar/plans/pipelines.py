@@ -20,6 +20,7 @@ from lodestar.plans.normalize import normalise, rejected_lines
 from lodestar.plans.star import STAR_TABLES, build_star
 from lodestar.session import new_work_dir
 from lodestar.sources.csv import read_csv, write_csv
+from lodestar.sources.extract_csv import read_extract_csv
 from lodestar.sources.tables import (
     EXTRACT_FILLED,
     EXTRACT_SCHEMA,
@@ -101,6 +102,36 @@ def normalize_extract(spark: SparkSession, source_dir: str, target: str | None =
     return summary
 
 
+def load_export(spark: SparkSession, export: str, target: str | None = None) -> DataFrame:
+    """Take a raw CSV export all the way: clean and normalise it, then build the star schema from the result.
+
+    export: a folder of header CSV files. The nine normalised tables go to
+    ``target``/normalised, parents first, with the lines that found no place in them
+    as ``rejected_lines``; the seven star tables go to ``target``/star, dimensions
+    before the fact. How the export is split into files makes no difference if its
+    lines are numbered. Returns one row per table: its layer, name, rows and, where it
+    holds order lines, their summed sales.
+    """
+    out = target or new_work_dir(spark, "export")
+    # The CSV text is parsed once; each table then reads only the columns that it needs.
+    read_extract_csv(spark, export).write.mode("overwrite").parquet(table_location(out, "lines"))
+    lines = spark.read.schema(EXTRACT_SCHEMA).parquet(table_location(out, "lines"))
+    normalised = f"{out}/normalised"
+    _write_tables(normalise(lines), tuple(load_order(NORMALISED)), normalised)
+    tables = {name: spark.read.parquet(table_location(normalised, name)) for name in NORMALISED}
+    rejected_lines(lines, tables["order"]).write.mode("overwrite").parquet(table_location(normalised, "rejected_lines"))
+    _write_tables(build_star(tables), STAR_TABLES, f"{out}/star")
+
+    def summary(layer: str, name: str) -> DataFrame:
+        table = spark.read.parquet(table_location(f"{out}/{layer}", name))
+        sales = F.coalesce(F.sum(F.col("sales").cast("double")), F.lit(0.0)) if "sales" in table.columns else F.lit(None).cast("double")
+        return table.agg(F.count(F.lit(1)).alias("n_rows"), sales.alias("sales")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows", "sales")
+
+    written = [("normalised", name) for name in NORMALISED] + [("star", name) for name in STAR_TABLES]
+    return reduce(DataFrame.unionByName, [summary(*table) for table in written])
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, target: str | None = None,
                       load_ts: dt.datetime | None = None) -> DataFrame:
     """Build the star schema from the snapshot and write it, dimensions before the fact."""

@@ -8,7 +8,7 @@ both survive the round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for such files; pass its text columns through :func:`csv_text`."""
+    return spark.read.options(**_COMMON, multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK)
+
+
+def csv_text(name: str) -> Column:
+    """A text column as written, NULL and the empty string apart."""
+    return F.when(F.col(f"`{name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{name}`"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read header CSV files; with ``schema`` the header must name the declared columns.
 
@@ -37,14 +47,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     one task, which suits folders written one file per partition. An unquoted
     empty field reads as NULL and a quoted one (``""``) as the empty string.
     """
-    reader = spark.read.options(**_COMMON, multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK)
+    reader = csv_reader(spark)
     if schema is None:
         raw = reader.option("inferSchema", "true").csv(path)
         schema = raw.schema
     else:
         raw = reader.schema(schema).option("enforceSchema", "false").csv(path)
     return raw.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        csv_text(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ])
