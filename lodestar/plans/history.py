@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.keys import dense_keys
-from lodestar.plans.star import customer_dimension, product_dimension
+from lodestar.plans.star import cleaned_products, customer_dimension, merged_customers, product_dimension
 from lodestar.sources.tables import read_snapshot, read_table
 
 CUSTOMER_TRACKED = ("customer_name", "segment", "state", "country", "region", "market")
@@ -69,14 +69,13 @@ def customer_history(current: DataFrame, customer: DataFrame, country: DataFrame
     Records of one customer (equal name, country and state) are merged first, so a
     record that has become another customer's is closed.
     """
-    incoming = customer_dimension(customer, country, load_ts)
-    return scd2_merge(current, incoming, "customer_id", CUSTOMER_TRACKED, "customer_tk", load_ts)
+    return scd2_merge(current, merged_customers(customer, country), "customer_id", CUSTOMER_TRACKED, "customer_tk", load_ts)
 
 
 def product_history(current: DataFrame, product: DataFrame, subcategory: DataFrame, category: DataFrame,
                     load_ts: dt.datetime) -> DataFrame:
     """Merge a new product snapshot into a type-2 product dimension, keyed by product id."""
-    incoming = product_dimension(product, subcategory, category, load_ts)
+    incoming = cleaned_products(product, subcategory, category)
     return scd2_merge(current, incoming, "product_id", PRODUCT_TRACKED, "product_tk", load_ts)
 
 
@@ -95,3 +94,31 @@ def scd2_product_history(spark: SparkSession, source_dir: str, load_ts: dt.datet
     later = read_table(spark, source_dir, "src_product_later")
     parents = t["subcategory"], t["category"]
     return product_history(product_dimension(t["product"], *parents, load_ts), later, *parents, later_ts)
+
+
+def sales_by_version(details: DataFrame, order: DataFrame, history: DataFrame) -> DataFrame:
+    """Order lines and sales by the sub-category a product had on the order date and the one it has now.
+
+    history: the product dimension's versions, of which at most one is valid at a time.
+    Lines are summed per product and day before they meet the versions, so a product
+    sold in a third of all lines is a few thousand rows by then.
+    """
+    dated = details.join(order.select(F.col("id").alias("order_fk"), "order_date"), "order_fk")
+    daily = dated.groupBy("product_fk", "order_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("sales").cast("double")).alias("sales"))
+    versions = history.select(F.col("product_id").cast("bigint").alias("_key"), "date_from", "date_to", "subcategory")
+    day = F.col("order_date").cast("timestamp")
+    valid = (F.col("product_fk") == F.col("_key")) & (F.col("date_from") <= day) & (F.col("date_to").isNull() | (day < F.col("date_to")))
+    now = versions.where(F.col("date_to").isNull()).select(F.col("_key").alias("product_fk"), F.col("subcategory").alias("subcategory_now"))
+    found = daily.join(versions, valid, "left").join(now, "product_fk", "left")
+    return found.groupBy(
+        F.col("_key").isNotNull().alias("version_found"), F.col("subcategory").alias("subcategory_then"), "subcategory_now",
+    ).agg(F.sum("n_lines").alias("n_lines"), F.sum("sales").alias("sales"))
+
+
+def sales_by_valid_version(spark: SparkSession, source_dir: str,
+                           load_ts: dt.datetime = dt.datetime(2012, 1, 1, tzinfo=dt.timezone.utc),
+                           later_ts: dt.datetime = dt.datetime(2013, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Sales by the sub-category valid on the order date against today's, had the snapshots been loaded at these times."""
+    t = read_snapshot(spark, source_dir, ("order", "order_details"))
+    return sales_by_version(t["order_details"], t["order"], scd2_product_history(spark, source_dir, load_ts, later_ts))

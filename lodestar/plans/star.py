@@ -181,13 +181,10 @@ def customer_dimension(customer: DataFrame, country: DataFrame, load_ts: dt.date
                         "state", "country", "region", "market")
 
 
-def product_dimension(product: DataFrame, subcategory: DataFrame, category: DataFrame,
-                      load_ts: dt.datetime) -> DataFrame:
-    """One row per product record; ``product_id`` holds the numeric id as text; keys by id."""
-    flat = product_hierarchy(product, subcategory, category)
-    keyed = dense_keys(flat, ["product_pk"], "product_tk")
-    return keyed.select(
-        "product_tk", *first_version(load_ts),
+def cleaned_products(product: DataFrame, subcategory: DataFrame, category: DataFrame) -> DataFrame:
+    """Product records with cleaned labels; ``product_id`` holds the numeric id ``product_pk`` as text."""
+    return product_hierarchy(product, subcategory, category).select(
+        "product_pk",
         F.col("product_pk").cast("string").alias("product_id"),
         clean_label("name").alias("product_name"),
         clean_label("subcategory").alias("subcategory"),
@@ -195,6 +192,13 @@ def product_dimension(product: DataFrame, subcategory: DataFrame, category: Data
     )
 
 
+def product_dimension(product: DataFrame, subcategory: DataFrame, category: DataFrame,
+                      load_ts: dt.datetime) -> DataFrame:
+    """One row per product record, keys by id."""
+    keyed = dense_keys(cleaned_products(product, subcategory, category), ["product_pk"], "product_tk")
+    return keyed.select("product_tk", *first_version(load_ts), "product_id", "product_name", "subcategory", "category")
+
+
 def code_dimension(codes: DataFrame, prefix: str, load_ts: dt.datetime) -> DataFrame:
     """A code table as a dimension: cleaned names, keys by name then id, one row per stored row.
 
@@ -267,6 +271,11 @@ def fact_lines(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame])
 def sales_fact(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The sales fact: inner matches only, keys numbered by detail id then order key."""
     keyed = dense_keys(fact_lines(details, order, dims), ["_detail_id", "order_tk"], "fact_sales_tk")
+    return typed_fact(keyed)
+
+
+def typed_fact(keyed: DataFrame, *others: Column) -> DataFrame:
+    """Numbered fact lines with the fact's columns and types, and any other columns behind them."""
     return keyed.select(
         "fact_sales_tk", "date_tk", "customer_tk", "product_tk", "ship_mode_tk", "order_priority_tk", "order_tk",
         "ship_date_tk",
@@ -275,6 +284,7 @@ def sales_fact(details: DataFrame, order: DataFrame, dims: dict[str, DataFrame])
         F.col("discount").cast("float").alias("discount"),
         F.col("profit").cast("float").alias("profit"),
         F.col("shipping_cost").cast("float").alias("shipping_cost"),
+        *others,
     )
 
 

@@ -28,7 +28,7 @@ def write_if_any(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
     return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
@@ -48,7 +48,7 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], model: dict[s
 
     def clear(name: str) -> None:
         location = table_location(target, name)
-        if mode == "overwrite" and _exists(spark, location):
+        if mode == "overwrite" and path_exists(spark, location):
             spark.createDataFrame([], model[name].schema).write.mode("overwrite").parquet(location)
 
     for name in reversed(order):
