@@ -10,11 +10,14 @@ what may repeat; only those texts are then compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.tables import let, read_documents
 
+#: A run of fewer letters and digits is ordinary structure, such as closing brackets and blank lines, and stays.
+LEAST_LETTERS = 40
+
 
 def _block_starts(lines: Column) -> Column:
     """The positions of the lines that begin a block."""
@@ -67,12 +70,28 @@ def _passages(text: Column) -> Column:
     return F.concat(let(F.transform(_lines(text), lambda line: F.xxhash64(line)), pairs), blocks)
 
 
-def remove_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _letters(text: Column) -> Column:
+    """How many letters and digits each line of a text has."""
+    return F.transform(F.split(text, "\n", -1), lambda line: F.length(F.regexp_replace(line, r"[^\p{L}\p{N}]", "")))
+
+
+def _long_runs(lines: DataFrame, least_letters: int) -> DataFrame:
+    """The lines, given with their letters, that lie in runs of neighbours with enough letters."""
+    text = Window.partitionBy("__row")
+    # Neighbouring lines have the same distance to their rank among the text's repeated lines.
+    runs = lines.withColumn("run", F.col("line") - F.row_number().over(text.orderBy("line")))
+    return runs.withColumn("total", F.sum("letters").over(Window.partitionBy("__row", "run"))).where(F.col("total") >= least_letters)
+
+
+def remove_repeated_blocks(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_letters: int = LEAST_LETTERS
+) -> DataFrame:
     """Remove every run of two or more lines that stands elsewhere too, except where it stands first.
 
     First is the smallest id, then the place in the text. A line goes if it and a
-    neighbour stood next to each other before; blank lines count like others. All
-    columns are returned, the text without those lines, and two more: ``n_lines`` of the
+    neighbour stood next to each other before, unless the lines that would go there in
+    a row have fewer than ``least_letters`` letters and digits between them: then all
+    of them stay. All columns are returned, the text without those lines, and two more: ``n_lines`` of the
     input and ``n_removed_lines``. A text that consists of repeated runs becomes empty; a
     null text stays null with no lines. Rows that repeat in id and text count as one
     document and keep the same lines. Input columns named like the two new ones are
@@ -97,9 +116,13 @@ def remove_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_co
     place = F.struct("id", "__row", "start")
     same = found.groupBy("digest", "text").agg(F.min(place).alias("first")).withColumn("second", F.xxhash64("text", F.lit(1)))
     same = same.groupBy("digest", "second").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
+    found = found.withColumn("letters", _letters(F.col("text"))).drop("text")
     later = found.join(same, ["digest", "second"]).where(place != F.col("first"))
-    later = later.select("__row", F.explode(F.expr("sequence(start, start + lines - 1)")).alias("line"))
-    gone = later.groupBy("__row").agg(F.collect_set("line").alias("__gone"))
+    later = later.select("__row", "start", F.posexplode("letters").alias("after", "letters"))
+    # Dealt by text once, for all three steps.
+    later = later.select("__row", (F.col("start") + F.col("after")).alias("line"), "letters").repartition("__row")
+    later = _long_runs(later.groupBy("__row", "line").agg(F.first("letters").alias("letters")), least_letters)
+    gone = later.groupBy("__row").agg(F.collect_list("line").alias("__gone"))
 
     marked = docs.join(gone, "__row", "left")
 

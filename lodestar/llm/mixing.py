@@ -53,7 +53,8 @@ def _chosen_blocks(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFram
     listed = blocks.groupBy("source").agg(order.alias("blocks"), F.sum("size").alias("total"))
     joined = listed.join(targets.select(F.col("source").alias("s"), "target"), F.col("source").eqNullSafe(F.col("s")))
     whole = F.when(F.col("total") > 0, F.floor(F.col("target") / F.col("total") + 1e-9)).otherwise(0)
-    rest = F.col("target") - F.col("whole") * F.col("total") + 1e-6
+    # A source that is taken as often as allowed gives no further block, not even an empty one.
+    rest = F.when(F.col("whole") < MOST_COPIES, F.col("target") - F.col("whole") * F.col("total") + 1e-6).otherwise(-1.0)
     start = F.struct(F.lit(0).cast("long").alias("taken"), F.array().cast("array<long>").alias("blocks"))
 
     def fill(state: Column, block: Column) -> Column:

@@ -30,8 +30,9 @@ from lodestar.llm.words import hash_words, mix, segment_hashes, slices
 
 #: Sizes of texts that are compared by the same groups differ by this factor at most.
 BAND = 1.35
-#: Groups beyond those that two linked texts can differ in.
-SPARE_GROUPS = 3
+#: Groups beyond those that two linked texts can differ in, as a number and in hundredths of these. Empty groups are
+#: alike in texts that have nothing in common; with enough others to find all partners by, they aren't needed.
+SPARE_GROUPS, SPARE_PERCENT = 3, 15
 #: Coordinates of a point: one for each n-gram up to this many, then one for every fourth, so that the bound is tight.
 COORDINATES = 512
 #: The lowest bits of a group's key hold the band of sizes.
@@ -88,7 +89,8 @@ def _digest(grams: np.ndarray) -> int:
 def _keys_of_band(grams: np.ndarray, band: int, percent: int) -> np.ndarray:
     """A key for each group of a set's n-grams; equal groups of two sets have equal keys."""
     # Linked sets of at most this size differ in so many n-grams at most.
-    groups = (100 - percent) * 2 * _top(band) // (100 + percent) + SPARE_GROUPS
+    differ = (100 - percent) * 2 * _top(band) // (100 + percent)
+    groups = differ + differ * SPARE_PERCENT // 100 + SPARE_GROUPS
     group = (mix(grams) % np.uint64(groups)).astype(np.int64)
     low, high = (
         np.bincount(group, (grams >> np.uint64(shift) & np.uint64(0xFFFFFF)).astype(float), groups).astype(np.uint64)
@@ -96,7 +98,7 @@ def _keys_of_band(grams: np.ndarray, band: int, percent: int) -> np.ndarray:
     )
     keys = mix(mix(low + mix(high)) + np.uint64(band << 32) + np.arange(groups, dtype=np.uint64))
     filled = np.bincount(group, minlength=groups) > 0
-    if groups - filled.sum() < SPARE_GROUPS:
+    if filled.sum() > differ:
         # Equal groups can't all be empty ones, so these needn't lead to partners.
         keys = keys[filled]
     # Pairs are verified later, so 48 bits of the digest do.
@@ -283,10 +285,13 @@ def group_similar(
     keys = docs.mapInArrow(_group_keys(size, percent), "key long, digest long")
     keys = keys.repartitionByRange("key", "digest").sortWithinPartitions("key", "digest")
     members = staged(keys.mapInArrow(_shared_keys, "key long, digest long"))
-    blocks = members.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("hub")).where("n > 1")
-    blocks = blocks.select("key", "hub", F.ceil(F.col("n") / PART).cast("int").alias("cuts"))
     band = F.col("key").bitwiseAND(F.lit((1 << _BAND_BITS) - 1)).cast("int")
-    members = staged(members.join(blocks, "key").withColumn("band", band))
+    everyone = F.bit_xor(F.xxhash64("digest")).alias("everyone")
+    blocks = members.groupBy("key").agg(F.count("*").alias("n"), F.min("digest").alias("hub"), everyone).where("n > 1")
+    # Near copies have many groups in common with nobody else. One of these leads to all the same pairs.
+    blocks = blocks.groupBy(band.alias("band"), "n", "hub", "everyone").agg(F.min("key").alias("key"))
+    blocks = blocks.select("key", "band", "hub", F.ceil(F.col("n") / PART).cast("int").alias("cuts"))
+    members = staged(members.join(blocks, "key"))
 
     # One text for each set that has a possible partner.
     wanted = members.select("digest").distinct()

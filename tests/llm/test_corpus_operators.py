@@ -193,11 +193,27 @@ def test_every_repeated_run_of_lines_goes(spark):
             seen.add(pair)
         expected[i] = (len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone))
     rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in made], "doc_id long, text string").repartition(3)
-    found = line_dedup.remove_repeated_blocks(rows).select("doc_id", "n_lines", "n_removed_lines", "text").collect()
+    found = line_dedup.remove_repeated_blocks(rows, least_letters=0).select("doc_id", "n_lines", "n_removed_lines", "text").collect()
     # Within one text, places count in order as well, so one "a" of the four stays.
     assert {r[0]: tuple(r[1:]) for r in found} == expected
 
 
+def test_code_keeps_its_structure(spark):
+    # Two made-up functions with nothing in common but brackets and blank lines, then a copy of one's body.
+    one = "def first():\n    return {\n        'a': [\n            1,\n        ]\n    }\n\n\nfirst()"
+    two = "def second():\n    return {\n        'b': [\n            2,\n        ]\n    }\n\n\nsecond()"
+    body = "\n".join(f"    total_{i} = compute_part({i})" for i in range(6))
+    rows = [(1, one), (2, two), (3, f"def x():\n{body}\n\n"), (4, f"def y():\n{body}\n\n"), (5, "\n" * 50), (6, "\n" * 50)]
+    found = line_dedup.remove_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == dict(rows) | {4: "def y():"}
+
+
+def test_empty_texts_of_a_full_source_are_taken_three_times_at_most(spark):
+    rows = [(i, "" if i < 40 else "some words", "a") for i in range(60)] + [(100 + i, "many words here " * 30, "b") for i in range(60)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert mixed.groupBy("source").agg(F.max(F.size("places")).alias("n")).where("source = 'a'").first()["n"] == 3
+
+
 def test_licence_notices(spark):
     rows = [(1, "code\nReleased under the MIT License."), (2, "This work is licensed under the GNU general public license, version 3"), (3, "a licence"), (4, None), (5, "")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
