@@ -39,6 +39,8 @@ COORDINATES = 512
 _BAND_BITS = 7
 #: Texts with a common group are compared in parts of so many at most.
 PART = 2048
+#: Of its groups, a text carries the keys of so many, the smallest, into each search.
+CARRIED_KEYS = 16
 #: Points in a leaf of an R-tree.
 LEAF = 32
 
@@ -215,10 +217,18 @@ def _pairs_of_block(block: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarr
     else:
         asked, among = np.flatnonzero(part == parts[0]), np.flatnonzero(part == parts[1])
     tree = RTree(points[among], size[among])
+    # A pair with more groups in common is left to the one of the smallest key, as far as both texts carry it.
+    smaller = block.column("smallest").combine_chunks()
+    owner = np.repeat(np.arange(len(digest)), np.diff(smaller.offsets.to_numpy()))
+    smaller = smaller.flatten().to_numpy()
+    before = smaller < block.column("key")[0].as_py()
+    owner, smaller = owner[before], smaller[before]
     left, right = [], []
     for q in asked:
         found = among[tree.search(points[q], size[q], percent)]
         found = found[group[found] != group[q]]
+        if len(found):
+            found = np.setdiff1d(found, owner[np.isin(smaller, smaller[owner == q])])
         left.append(np.full(len(found), digest[q]))
         right.append(digest[found])
     if not left:
@@ -313,12 +323,14 @@ def group_similar(
     rows = members.join(connected_components(first), F.col("digest") == F.col("node"), "left")
     rows = rows.select("key", "digest", "band", "cuts", F.coalesce("root", "digest").alias("root"))
     apart = rows.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    rows = rows.join(apart.select("key"), "key", "left_semi").join(points, ["digest", "band"])
+    rows = staged(rows.join(apart.select("key"), "key", "left_semi"))
+    smallest = F.slice(F.sort_array(F.collect_list("key")), 1, CARRIED_KEYS).alias("smallest")
+    rows = rows.join(points.join(rows.groupBy("digest", "band").agg(smallest), ["digest", "band"]), ["digest", "band"])
     # A large block is cut into parts; every two of them meet in a task of their own.
     part = F.pmod(F.xxhash64("digest"), F.col("cuts")).cast("int")
     rows = rows.withColumn("part", part).select("*", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("with"))
     both = F.least("part", "with") * F.lit(1 << 31).cast("long") + F.greatest("part", "with")
-    rows = rows.select("key", both.alias("parts"), "part", "digest", "n", "root", "point")
+    rows = rows.select("key", both.alias("parts"), "part", "digest", "n", "root", "point", "smallest")
     rows = rows.repartition("key", "parts").sortWithinPartitions("key", "parts")
     more = verified(rows.mapInArrow(_possible_pairs(percent), "a long, b long"))
     groups = connected_components(first.union(more))
