@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lodestar.functions import clean_label, parse_amount, parse_day_first
 from lodestar.operators.keys import dense_keys, first_row_per_key, survivors
-from lodestar.plans.star import customer_survivors
+from lodestar.operators.matching import within_edits
+from lodestar.plans.star import customer_survivors, merged_customers
 from lodestar.session import shared_dir
 from lodestar.sources.tables import read_extract, read_snapshot
 
@@ -198,3 +199,16 @@ def customer_matching(lines: DataFrame) -> DataFrame:
 def compare_customer_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and sales kept, lost and misplaced under each way of matching and merging customers."""
     return customer_matching(read_extract(spark, source_dir))
+
+
+# ---------------------------------------------------------------- misspelt customers
+
+
+def match_misspelt_customers(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    """Customers of one place whose names are so close that one of them may be a typing error."""
+    t = read_snapshot(spark, source_dir, ("customer", "country"))
+    customers = merged_customers(t["customer"], t["country"]).withColumn("lower_name", F.lower("customer_name"))
+    pairs = within_edits(customers, "customer_id", "lower_name", ["state", "country"], max_edits)
+    name = lambda key, title: customers.select(F.col("customer_id").alias(key), F.col("customer_name").alias(title))
+    named = pairs.join(name("a", "customer_name"), "a").join(name("b", "match_name"), "b")
+    return named.select(F.col("a").alias("customer_id"), F.col("b").alias("match_id"), "customer_name", "match_name", "edits")
