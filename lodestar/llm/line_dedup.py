@@ -10,7 +10,7 @@ what may repeat; only those texts are then compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.tables import let, read_documents
@@ -70,17 +70,14 @@ def _passages(text: Column) -> Column:
     return F.concat(let(F.transform(_lines(text), lambda line: F.xxhash64(line)), pairs), blocks)
 
 
-def _letters(text: Column) -> Column:
-    """How many letters and digits each line of a text has."""
-    return F.transform(F.split(text, "\n", -1), lambda line: F.length(F.regexp_replace(line, r"[^\p{L}\p{N}]", "")))
-
-
-def _long_runs(lines: DataFrame, least_letters: int) -> DataFrame:
-    """The lines, given with their letters, that lie in runs of neighbours with enough letters."""
-    text = Window.partitionBy("__row")
-    # Neighbouring lines have the same distance to their rank among the text's repeated lines.
-    runs = lines.withColumn("run", F.col("line") - F.row_number().over(text.orderBy("line")))
-    return runs.withColumn("total", F.sum("letters").over(Window.partitionBy("__row", "run"))).where(F.col("total") >= least_letters)
+def _long_runs(gone: Column, lines: Column, least_letters: int) -> Column:
+    """Of the lines to be removed, in order, those in runs of neighbours with enough letters."""
+    first = F.filter(gone, lambda line, i: (i == 0) | (F.get(gone, i - 1) != line - 1))
+    last = F.filter(gone, lambda line, i: F.coalesce(F.get(gone, i + 1) != line + 1, F.lit(True)))
+    runs = F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+    text = lambda run: _joined(lines, run["first"], run["last"] - run["first"] + 1)
+    long = F.filter(runs, lambda run: F.length(F.regexp_replace(text(run), r"[^\p{L}\p{N}]", "")) >= least_letters)
+    return F.flatten(F.transform(long, lambda run: F.sequence(run["first"], run["last"])))
 
 
 def remove_repeated_blocks(
@@ -116,15 +113,13 @@ def remove_repeated_blocks(
     place = F.struct("id", "__row", "start")
     same = found.groupBy("digest", "text").agg(F.min(place).alias("first")).withColumn("second", F.xxhash64("text", F.lit(1)))
     same = same.groupBy("digest", "second").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1")
-    found = found.withColumn("letters", _letters(F.col("text"))).drop("text")
     later = found.join(same, ["digest", "second"]).where(place != F.col("first"))
-    later = later.select("__row", "start", F.posexplode("letters").alias("after", "letters"))
-    # Dealt by text once, for all three steps.
-    later = later.select("__row", (F.col("start") + F.col("after")).alias("line"), "letters").repartition("__row")
-    later = _long_runs(later.groupBy("__row", "line").agg(F.first("letters").alias("letters")), least_letters)
-    gone = later.groupBy("__row").agg(F.collect_list("line").alias("__gone"))
+    later = later.select("__row", F.explode(F.expr("sequence(start, start + lines - 1)")).alias("line"))
+    gone = later.groupBy("__row").agg(F.sort_array(F.collect_set("line")).alias("__gone"))
 
     marked = docs.join(gone, "__row", "left")
+    long = let(F.col("__gone"), lambda gone: let(_lines(F.col(text_col)), lambda lines: _long_runs(gone, lines, least_letters)))
+    marked = marked.withColumn("__gone", F.when(F.col("__gone").isNotNull(), long))
 
     def without_gone(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
