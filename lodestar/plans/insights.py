@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import clean_label, parse_amount, parse_day_first
@@ -105,6 +105,36 @@ def score_customers_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
                          "recency_score", "frequency_score", "sales_score")
 
 
+# ---------------------------------------------------------------- retention
+
+
+def cohort_activity(order: DataFrame, details: DataFrame, survivor_of: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, with those active and their sales in each later month.
+
+    Sales are summed per order and then per customer record and month before records are
+    merged, so each customer has one row a month when the cohorts are formed.
+    """
+    per_order = details.groupBy(F.col("order_fk").alias("id")).agg(F.sum(F.col("sales").cast("double")).alias("sales"))
+    dated = order.select("id", "customer_fk", F.trunc("order_date", "month").alias("month")).where("month is not null")
+    records = dated.join(per_order, "id", "left").groupBy("customer_fk", "month").agg(F.sum("sales").alias("sales"))
+    months = records.join(survivor_of, records["customer_fk"] == survivor_of["customer_id"])
+    months = months.groupBy("survivor_id", "month").agg(F.sum("sales").alias("sales"))
+    months = months.withColumn("cohort", F.min("month").over(Window.partitionBy("survivor_id")))
+    since = F.months_between("month", "cohort").cast("int")
+    activity = months.groupBy("cohort", since.alias("months_since")).agg(
+        F.count("*").alias("n_active"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
+    # All customers of a cohort are active in its first month.
+    started = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return activity.select("cohort", "months_since", started.alias("n_customers"), "n_active", "sales")
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many new customers of each month order again later, and what they spend."""
+    t = read_snapshot(spark, source_dir, ("customer", "country", "order", "order_details"))
+    survivor_of = customer_survivors(t["customer"], t["country"]).select("customer_id", "survivor_id")
+    return cohort_activity(t["order"], t["order_details"], survivor_of)
+
+
 # ---------------------------------------------------------------- baskets
 
 

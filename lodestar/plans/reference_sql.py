@@ -290,6 +290,20 @@ SELECT g.customer_id, g.survivor_id,
 FROM grouped g WHERE g.customer_id <> g.survivor_id
 """
 
+CUSTOMER_RETENTION = f"""
+WITH {_STAR},
+grouped AS (SELECT customer_id, min(customer_id) OVER (PARTITION BY customer_name, country, state) AS survivor_id
+            FROM geo),
+bought AS (SELECT survivor_id, o.id, date_trunc('month', o.order_date) AS month,
+                  min(date_trunc('month', o.order_date)) OVER (PARTITION BY survivor_id) AS cohort
+           FROM src_order o JOIN grouped g ON o.customer_fk = g.customer_id),
+sizes AS (SELECT cohort, count(DISTINCT survivor_id) AS n_customers FROM bought GROUP BY cohort)
+SELECT CAST(b.cohort AS DATE) AS cohort, CAST(date_diff('month', b.cohort, b.month) AS INTEGER) AS months_since,
+       any_value(n_customers) AS n_customers, count(DISTINCT survivor_id) AS n_active,
+       COALESCE(sum((SELECT sum(CAST(d.sales AS DOUBLE)) FROM src_order_details d WHERE d.order_fk = b.id)), 0) AS sales
+FROM bought b JOIN sizes USING (cohort) GROUP BY b.cohort, b.month
+"""
+
 # ---------------------------------------------------------------- checks
 
 _NOT_NULL = [("src_country", c) for c in ("name", "region", "market")] + \
