@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.tables import read_documents
@@ -31,10 +31,23 @@ RETRIEVED = 0.6
 CONFIRMED, SEQUENCE_WORDS = 0.8, 5
 #: Least words of half a passage.
 HALF_PASSAGE = 64
-#: Items of an index; larger benchmarks are searched in turns.
+#: Items with fewer bytes of letters and digits are too short to judge: their words stand in many harmless texts.
+LEAST_BYTES = 32
+#: Items of an index; larger benchmarks are searched in turns, with the same weights.
 INDEX_ITEMS = 50_000
 
 
+@dataclass
+class BenchmarkTerms:
+    """What the weights of a term depend on: the whole benchmark, not the items of one index."""
+
+    terms: np.ndarray
+    having: np.ndarray
+    items: int
+    mean_words: float
+    most_words: int
+
+
 @dataclass
 class BenchmarkIndex:
     """The terms of every item with their share of its threshold, and each term's items."""
@@ -62,7 +75,30 @@ def _sequences(words: Words, first: int, last: int, size: int) -> np.ndarray:
     return np.unique(segment_hashes(words.hashes[first:last], starts - first, starts - first + size))
 
 
-def build_index(items: pa.Table) -> BenchmarkIndex:
+def _terms_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct terms with its number of words."""
+    for batch in batches:
+        for part in slices(batch):
+            words = _words(part.column("text"))
+            for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+                terms = np.unique(words.hashes[a:b]).view(np.int64)
+                yield pa.record_batch({"term": terms, "first": np.arange(len(terms)) == 0, "words": np.full(len(terms), b - a)})
+
+
+def benchmark_terms(items: DataFrame) -> BenchmarkTerms:
+    """Count the items that have each term, over all items; only the benchmark's vocabulary reaches the driver."""
+    found = items.select("text").mapInArrow(_terms_of_items, "term long, first boolean, words long")
+    # An item has one first term, which stands for the item itself.
+    counts = found.groupBy("term").agg(
+        F.count("*").alias("having"), F.count_if("first").alias("items"),
+        F.coalesce(F.sum(F.when(F.col("first"), F.col("words"))), F.lit(0)).alias("words"), F.max("words").alias("most")).toArrow()
+    terms, having, n, words, most = (counts.column(c).to_numpy() for c in ("term", "having", "items", "words", "most"))
+    terms = terms.view(np.uint64)
+    order = np.argsort(terms)
+    return BenchmarkTerms(terms[order], having[order], int(n.sum()), words.sum() / max(n.sum(), 1), int(most.max(initial=0)))
+
+
+def build_index(items: pa.Table, known: BenchmarkTerms) -> BenchmarkIndex:
     """Index the columns id and text; items without words are never found."""
     texts = items.column("text").combine_chunks()
     words = _words(texts)
@@ -70,9 +106,9 @@ def build_index(items: pa.Table) -> BenchmarkIndex:
     terms, term = np.unique(words.hashes, return_inverse=True)
     pair, often = np.unique(words.text_of_word() << 32 | term, return_counts=True)
     item, term = pair >> 32, pair & 0xFFFFFFFF
-    having = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(texts) - having + 0.5) / (having + 0.5))
-    norm = K1 * (1 - B + B * length / max(length.mean(), 1)) if len(length) else length
+    having = known.having[np.searchsorted(known.terms, terms)]
+    rarity = np.log1p((known.items - having + 0.5) / (having + 0.5))
+    norm = K1 * (1 - B + B * length / max(known.mean_words, 1))
     weight = rarity[term] * often * (K1 + 1) / (often + norm[item])
     weight /= RETRIEVED * np.bincount(item, weight, len(texts))[item]
     # Common terms first: those whose weights stay below the threshold together can't retrieve the item.
@@ -82,7 +118,7 @@ def build_index(items: pa.Table) -> BenchmarkIndex:
     total = np.concatenate([[0.0], np.cumsum(weight)])
     leading = total[1:] - total[bounds[item]] >= 1 - 1e-9
     by_term = np.lexsort((item[leading], term[leading]))
-    # An item of fewer words is one sequence.
+    # An item of fewer words, as in scripts without spaces, is one sequence.
     sizes = np.minimum(length, SEQUENCE_WORDS)
     some = np.zeros(1 << 16, dtype=bool)
     some[terms >> np.uint64(48)] = True
@@ -97,7 +133,7 @@ def build_index(items: pa.Table) -> BenchmarkIndex:
         leading_bounds=np.searchsorted(term[leading][by_term], np.arange(len(terms) + 1)),
         sequences=[_sequences(words, a, b, n) for a, b, n in zip(words.bounds[:-1], words.bounds[1:], sizes, strict=True)],
         sizes=sizes,
-        half=max(HALF_PASSAGE, int(length.max(initial=0))),
+        half=max(HALF_PASSAGE, known.most_words),
     )
 
 
@@ -155,12 +191,23 @@ def search(index: BenchmarkIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return text[good], item[good], score[good], share[good]
 
 
+def _long_enough(text_col: str) -> Column:
+    letters = F.regexp_replace(text_col, r"[\x00-\x7F&&[^0-9A-Za-z]]", "")
+    return F.coalesce(F.octet_length(letters) >= LEAST_BYTES, F.lit(False))
+
+
+def items_too_short(benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The benchmark items that are never looked for, null and empty ones included."""
+    return benchmark.where(~_long_enough(text_col))
+
+
 def _indexes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[BenchmarkIndex]:
     """Indexes of at most about INDEX_ITEMS items each, one after the other."""
-    items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    turns = -(-items.count() // INDEX_ITEMS)
+    items = benchmark.where(_long_enough(text_col)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = benchmark_terms(items)
+    turns = -(-known.items // INDEX_ITEMS)
     for turn in range(turns):
-        yield build_index(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(turns)) == turn).toArrow())
+        yield build_index(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(turns)) == turn).toArrow(), known)
 
 
 def find_benchmark_items(
@@ -176,7 +223,7 @@ def find_benchmark_items(
     Columns: the id, the item's id, ``score`` (BM25, in units of the item's threshold)
     and ``overlap`` (the share of the item's word sequences), each of the best passage.
     Case and ASCII punctuation don't matter. Null and empty texts contain nothing, and
-    items without words are never found. Equal items are all reported.
+    items under LEAST_BYTES are not looked for (:func:`items_too_short`). Equal items are all reported.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type, item_type = docs.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
