@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from lodestar.functions import parse_amount
 from lodestar.model import NORMALISED
 from lodestar.operators.checks import check_tables
-from lodestar.plans.normalize import (
-    kept_order_codes,
-    numbered_orders,
-    numbered_products,
-    order_lines,
-    rejected_lines,
-)
+from lodestar.plans.normalize import kept_order_codes, rejected_lines
 from lodestar.plans.star import dimension_members
 from lodestar.sources.tables import SNAPSHOT_TABLES, read_extract, read_snapshot
 
@@ -128,10 +122,12 @@ def reconcile_layers(
 
     The first layer equals the sum of the others unless normalisation loses or
     doubles a line. ``order_details`` and ``rejected`` are the results of an earlier
-    normalisation; what isn't given is derived from the lines.
+    normalisation; what isn't given is derived from the lines, which needs no numbered keys.
     """
     if order_details is None:
-        order_details = order_lines(lines, numbered_orders(lines), numbered_products(lines))
+        orders, products = kept_order_codes(lines).select("order_id"), lines.select("product_id").dropna().distinct()
+        resolved = lines.join(orders, "order_id").join(products, "product_id")
+        order_details = resolved.select(parse_amount("sales").alias("sales"), "profit")
     if rejected is None:
         rejected = rejected_lines(lines, kept_order_codes(lines))
     rejected = rejected.select("line_no").join(lines.select("line_no", "sales", "profit"), "line_no")

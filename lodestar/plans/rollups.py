@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import clean_label
+from lodestar.model import STAR
 from lodestar.operators.rollup import rollup_levels
-from lodestar.plans.star import build_dimensions, fact_lines
+from lodestar.plans.star import customer_dimension, dimension_members, fact_lines, load_ts_after, product_dimension
 from lodestar.sources.tables import read_snapshot
 
 
@@ -60,8 +61,19 @@ def product_rollup(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def _fact_and(tables: dict[str, DataFrame], dim: str) -> tuple[DataFrame, DataFrame]:
-    """The fact's rows (without their own surrogate key, which a roll-up does not need) and one dimension."""
-    dims = build_dimensions(tables)
+    """The fact's rows (without their own surrogate key, which a roll-up does not need) and one dimension.
+
+    Only that dimension is numbered; rows meet the others by their natural keys.
+    """
+    dims = dimension_members(tables)
+    for name, rows in dims.items():
+        if name != "dim_date":
+            dims[name] = rows.withColumn(STAR[name].primary_key, F.col(rows.columns[0]))
+    ts = load_ts_after(None)  # Versions play no part in a roll-up.
+    if dim == "dim_customer":
+        dims[dim] = customer_dimension(tables["customer"], tables["country"], ts)
+    elif dim == "dim_product":
+        dims[dim] = product_dimension(tables["product"], tables["subcategory"], tables["category"], ts)
     return fact_lines(tables["order_details"], tables["order"], dims), dims[dim]
 
 

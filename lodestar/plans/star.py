@@ -438,12 +438,12 @@ def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_merge_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, lines and sales attached to customer records merged away in the customer dimension.
 
-    Lines are summed per order, then per customer, before meeting the (small)
-    list of merged-away records.
+    Only the orders of merged-away records are kept, and only their lines are summed.
     """
     t = read_snapshot(spark, source_dir, ("customer", "country", "order", "order_details"))
     merged = customer_survivors(t["customer"], t["country"]).where(F.col("customer_id") != F.col("survivor_id"))
-    d, o = t["order_details"], t["order"]
+    o = t["order"].join(merged.select(F.col("customer_id").alias("customer_fk")), "customer_fk", "left_semi")
+    d = t["order_details"].join(o.select(F.col("id").alias("order_fk")), "order_fk", "left_semi")
     per_order = d.groupBy("order_fk").agg(F.count(F.lit(1)).alias("_n"),
                                           F.sum(F.col("sales").cast("double")).alias("_s"))
     per_customer = (
