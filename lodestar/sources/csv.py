@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Lines in a file at most. A file is read by one task, as its quoted fields may hold line breaks.
+FILE_LINES = 200_000
+
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of header CSV files, one per partition."""
+    """Write ``df`` as a folder of header CSV files of ``FILE_LINES`` lines at most."""
     (
         df.write.mode(mode)
-        .options(**_COMMON, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .options(**_COMMON, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", maxRecordsPerFile=FILE_LINES)
         .csv(path)
     )
 
@@ -44,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Without a schema the types are inferred from the values, which costs an
     extra pass over the files; production reads should declare the schema.
     ``multiLine`` lets quoted fields hold line breaks; each file is then read by
-    one task, which suits folders written one file per partition. An unquoted
+    one task, which suits the short files of :func:`write_csv`. An unquoted
     empty field reads as NULL and a quoted one (``""``) as the empty string.
     """
     reader = csv_reader(spark)

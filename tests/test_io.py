@@ -34,6 +34,16 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
 
 
+def test_no_csv_file_holds_a_whole_large_partition(spark, monkeypatch):
+    monkeypatch.setattr("lodestar.sources.csv.FILE_LINES", 40)
+    path = os.path.join(scratch(), "csv")
+    write_csv(spark.range(100).selectExpr("id", "'two\nlines' as text").coalesce(1), path)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 3
+    back = read_csv(spark, path, spark.range(0).selectExpr("id", "'' as text").schema)
+    assert sorted(back.collect()) == [(i, "two\nlines") for i in range(100)]
+
+
 def test_declared_schema_scan_rejects_a_wrong_file(spark):
     folder = scratch()
     good = os.path.join(folder, "good")
