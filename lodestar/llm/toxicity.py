@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.tables import read_documents
+from lodestar.llm.tables import read_documents, staged
 from lodestar.llm.words import slices, text_bytes
+from lodestar.session import shuffles_freed
 
 #: Bytes of the longest sequences counted.
 ORDER = 5
@@ -30,10 +31,8 @@ DISCOUNT = 0.75
 TOP_WORDS = 2
 #: Scores from here on mean toxic.
 THRESHOLD = 0.7
-#: One in so many labelled texts is kept out of the counts, to place the threshold.
-CALIBRATION_SHARE = 5
-#: The threshold is placed on so many of these texts at most.
-CALIBRATION_ROWS = 20_000
+#: Steps in which suspicions are counted for each 1.0, to place the threshold.
+LEVELS = 1000
 
 _LETTERS = np.arange(256, dtype=np.int64)
 _LETTERS[65:91] += 32
@@ -48,8 +47,8 @@ class ToxicityModel:
     ratios: np.ndarray
     contexts: np.ndarray
     backoffs: np.ndarray
-    cut: float = 0.0
-    slope: float = 1.0
+    cut: float = 1.0
+    slope: float = 4.0
 
 
 def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,50 +165,69 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, text_col: str = "text
     return documents.mapInArrow(run, documents.schema)
 
 
-def _place_threshold(model: ToxicityModel, texts: pa.Table) -> None:
+def _learn(rows: DataFrame) -> ToxicityModel:
+    """A model of all these texts, its threshold still to be placed."""
+    counts = rows.select("text", "toxic").mapInArrow(_count, "sequence long, ordinary long, toxic long")
+    every = counts.groupBy("sequence").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+    sequence, ordinary, toxic = (every.column(c).to_numpy() for c in ("sequence", "ordinary", "toxic"))
+    if not ordinary.sum() or not toxic.sum():
+        nothing = np.zeros(0)
+        return ToxicityModel(nothing.astype(np.int64), nothing, nothing.astype(np.int64), nothing)
+    order = np.argsort(sequence)
+    return _fit(sequence[order], ordinary[order], toxic[order])
+
+
+def _levels(rows: DataFrame, model: ToxicityModel) -> pa.Table:
+    """How many texts of each class reach each level of suspicion, with the level's least and greatest value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                value = pa.array(suspicion(model, part.column("text")), pa.float64())
+                yield pa.record_batch({"value": value, "toxic": part.column("toxic")})
+
+    judged = rows.select("text", "toxic").mapInArrow(run, "value double, toxic int")
+    level = F.floor(F.col("value") * LEVELS).alias("level")
+    return judged.groupBy(level).agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.min("value").alias("least"), F.max("value").alias("most")
+    ).toArrow()
+
+
+def _place_threshold(model: ToxicityModel, levels: pa.Table) -> None:
     """Put the cut between the classes where it separates them best, in the middle of the gap."""
-    value = np.concatenate([suspicion(model, p.column("text")) for b in texts.to_batches() for p in slices(b)] or [[]])
-    toxic = np.array(texts.column("toxic").to_pylist(), dtype=bool)
-    model.cut, model.slope = 1.0, 4.0
-    if toxic.any() and not toxic.all():
-        order = np.argsort(-value, kind="stable")
-        value, hits = value[order], np.cumsum(toxic[order])
-        quality = 2 * hits / (np.arange(1, len(value) + 1) + hits[-1])
-        quality[:-1][value[:-1] == value[1:]] = 0
-        best = int(quality.argmax())
-        model.cut = float(value[best] + (value[best + 1] if best + 1 < len(value) else 0)) / 2
+    levels = levels.group_by("level").aggregate([("n", "sum"), ("toxic", "sum"), ("least", "min"), ("most", "max")])
+    levels = levels.sort_by([("level", "descending")])
+    n, toxic, least, most = (levels.column(c).to_numpy() for c in ("n_sum", "toxic_sum", "least_min", "most_max"))
+    if 0 < toxic.sum() < n.sum():
+        best = int((2 * np.cumsum(toxic) / (np.cumsum(n) + toxic.sum())).argmax())
+        model.cut = float(least[best] + (most[best + 1] if best + 1 < len(most) else 0)) / 2
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0; rows without a text or a label are left out.
 
-    Without any toxic or any ordinary text the model finds nothing suspicious. The model
-    keeps every sequence that occurs, however rare, so it has to fit in memory: its size
-    follows the number of different sequences, not that of the texts.
+    All of these texts are counted, and all of them place the threshold: each half is
+    judged by what the other half teaches, so no text is judged by itself. Copies of a
+    text are in the same half. Without any toxic or any ordinary text the model finds
+    nothing suspicious. The model keeps every sequence that occurs, however rare, so it
+    has to fit in memory: its size follows the number of different sequences, not that
+    of the texts.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where("text is not null and toxic in (0, 1)")
-    aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    counts = rows.where(~aside).mapInArrow(_count, "sequence long, ordinary long, toxic long")
-    counts = counts.groupBy("sequence").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    every = counts.toArrow()
-    sequence, ordinary, toxic = (every.column(c).to_numpy() for c in ("sequence", "ordinary", "toxic"))
-    if not ordinary.sum() or not toxic.sum():
-        nothing = np.zeros(0)
-        return ToxicityModel(nothing.astype(np.int64), nothing, nothing.astype(np.int64), nothing, cut=1.0, slope=4.0)
-    order = np.argsort(sequence)
-    model = _fit(sequence[order], ordinary[order], toxic[order])
-    sample = rows.where(aside).select("toxic", "text", F.xxhash64("text", F.lit(1)).alias("draw"))
-    _place_threshold(model, _bounded(sample, CALIBRATION_ROWS).toArrow())
+    with shuffles_freed(labelled.sparkSession):
+        rows = staged(rows.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))))
+        judged = []
+        for half in (0, 1):
+            teacher = _learn(rows.where(F.col("half") != half))
+            if len(teacher.sequences):
+                judged.append(_levels(rows.where(F.col("half") == half), teacher))
+        model = _learn(rows)
+    if judged:
+        _place_threshold(model, pa.concat_tables(judged))
     return model
 
 
-def _bounded(rows: DataFrame, most: int) -> DataFrame:
-    """About so many rows at most, drawn by their hash."""
-    total = rows.count()
-    return rows if total <= most else rows.where(F.pmod("draw", F.lit(1 << 20)) < int(most / total * (1 << 20)))
-
-
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return the id and ``score``, 0 to 1, of every row; null and empty texts score low like harmless ones."""
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

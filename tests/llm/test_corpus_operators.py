@@ -137,8 +137,7 @@ def test_rare_toxic_sequences_are_kept_among_millions(spark):
     ordinary = spark.range(500_000).selectExpr(f"concat({word}, ' ', {word}) as text", "0 as toxic")
     toxic = spark.range(-50, 0).selectExpr(f"{word} as text", "1 as toxic").cache()
     model = toxicity.fit_toxicity(ordinary.union(toxic))
-    learnt = toxic.where(F.pmod(F.xxhash64("text"), F.lit(toxicity.CALIBRATION_SHARE)) != 0).toArrow()
-    found, inside, _ = toxicity._sequences(learnt.column("text").combine_chunks())
+    found, inside, _ = toxicity._sequences(toxic.toArrow().column("text").combine_chunks())
     assert inside.sum() > 300 and set(found[inside].tolist()) <= set(model.sequences.tolist())
 
 
