@@ -355,16 +355,46 @@ SCAN_SOURCE_BUNDLE = "\nUNION ALL\n".join(
 )
 
 CREATE_WAREHOUSE_SCHEMA = """
-SELECT 'country' AS table_name, 4 AS n_columns, 'id' AS primary_key, 0 AS n_references,
-       (SELECT count(*) FROM src_country) AS n_rows
-UNION ALL SELECT 'ship_mode', 2, 'id', 0, (SELECT count(*) FROM src_ship_mode)
-UNION ALL SELECT 'order_priority', 2, 'id', 0, (SELECT count(*) FROM src_order_priority)
-UNION ALL SELECT 'category', 2, 'id', 0, (SELECT count(*) FROM src_category)
-UNION ALL SELECT 'customer', 5, 'id', 1, (SELECT count(*) FROM src_customer)
-UNION ALL SELECT 'subcategory', 3, 'id', 1, (SELECT count(*) FROM src_subcategory)
-UNION ALL SELECT 'product', 4, 'id', 1, (SELECT count(*) FROM src_product)
-UNION ALL SELECT 'order', 8, 'id', 3, (SELECT count(*) FROM src_order)
-UNION ALL SELECT 'order_details', 8, 'id', 2, (SELECT count(*) FROM src_order_details)
+SELECT * FROM (VALUES
+    ('country', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('country', 2, 'name', 'string', FALSE, FALSE, 45, NULL),
+    ('country', 3, 'region', 'string', FALSE, FALSE, 45, NULL),
+    ('country', 4, 'market', 'string', FALSE, FALSE, 45, NULL),
+    ('customer', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('customer', 2, 'name', 'string', FALSE, FALSE, 100, NULL),
+    ('customer', 3, 'segment', 'string', FALSE, FALSE, 45, NULL),
+    ('customer', 4, 'state', 'string', FALSE, FALSE, 100, NULL),
+    ('customer', 5, 'country_fk', 'bigint', FALSE, TRUE, NULL, 'country.id'),
+    ('ship_mode', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('ship_mode', 2, 'name', 'string', FALSE, FALSE, 45, NULL),
+    ('order_priority', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('order_priority', 2, 'name', 'string', FALSE, FALSE, 45, NULL),
+    ('category', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('category', 2, 'name', 'string', FALSE, FALSE, 45, NULL),
+    ('subcategory', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('subcategory', 2, 'name', 'string', FALSE, FALSE, 45, NULL),
+    ('subcategory', 3, 'category_fk', 'bigint', FALSE, TRUE, NULL, 'category.id'),
+    ('product', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('product', 2, 'product_id', 'string', FALSE, FALSE, 45, NULL),
+    ('product', 3, 'name', 'string', FALSE, FALSE, 255, NULL),
+    ('product', 4, 'subcategory_fk', 'bigint', FALSE, TRUE, NULL, 'subcategory.id'),
+    ('order', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('order', 2, 'order_id', 'string', FALSE, FALSE, 45, NULL),
+    ('order', 3, 'order_date', 'date', FALSE, FALSE, NULL, NULL),
+    ('order', 4, 'ship_date', 'date', FALSE, FALSE, NULL, NULL),
+    ('order', 5, 'year', 'int', FALSE, FALSE, NULL, NULL),
+    ('order', 6, 'customer_fk', 'bigint', FALSE, TRUE, NULL, 'customer.id'),
+    ('order', 7, 'ship_mode_fk', 'bigint', FALSE, TRUE, NULL, 'ship_mode.id'),
+    ('order', 8, 'order_priority_fk', 'bigint', FALSE, TRUE, NULL, 'order_priority.id'),
+    ('order_details', 1, 'id', 'bigint', TRUE, FALSE, NULL, NULL),
+    ('order_details', 2, 'order_fk', 'bigint', FALSE, TRUE, NULL, 'order.id'),
+    ('order_details', 3, 'product_fk', 'bigint', FALSE, TRUE, NULL, 'product.id'),
+    ('order_details', 4, 'quantity', 'int', FALSE, FALSE, NULL, NULL),
+    ('order_details', 5, 'sales', 'decimal(18,4)', FALSE, FALSE, NULL, NULL),
+    ('order_details', 6, 'discount', 'decimal(18,4)', FALSE, FALSE, NULL, NULL),
+    ('order_details', 7, 'profit', 'decimal(18,4)', FALSE, FALSE, NULL, NULL),
+    ('order_details', 8, 'shipping_cost', 'decimal(18,4)', FALSE, FALSE, NULL, NULL)
+) AS t(table_name, position, column_name, data_type, is_key, nullable, max_length, refers_to)
 """
 
 # ---------------------------------------------------------------- extract
