@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.tables import read_documents, staged
+from lodestar.llm.tables import PORTIONS, read_documents, staged, staged_in_portions
 from lodestar.llm.words import slices, text_bytes
 from lodestar.session import shuffles_freed
 
@@ -33,6 +33,8 @@ TOP_WORDS = 2
 THRESHOLD = 0.7
 #: Steps in which suspicions are counted for each 1.0, to place the threshold.
 LEVELS = 1000
+#: Labels of a portion of texts, up to so many, are sent to every task. With more, labels and texts are shuffled.
+SENT_LABELS = 2_000_000
 
 _LETTERS = np.arange(256, dtype=np.int64)
 _LETTERS[65:91] += 32
@@ -203,6 +205,27 @@ def _place_threshold(model: ToxicityModel, levels: pa.Table) -> None:
         model.cut = float(least[best] + (most[best + 1] if best + 1 < len(most) else 0)) / 2
 
 
+def _examples(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """The texts to learn from, each in one of two halves; copies of a text are in the same half."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    rows = rows.where("text is not null and toxic in (0, 1)")
+    return rows.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+
+
+def _fit_examples(rows: DataFrame) -> ToxicityModel:
+    """A model of stored examples, which are read several times."""
+    judged = []
+    with shuffles_freed(rows.sparkSession):
+        for half in (0, 1):
+            teacher = _learn(rows.where(F.col("half") != half))
+            if len(teacher.sequences):
+                judged.append(_levels(rows.where(F.col("half") == half), teacher))
+        model = _learn(rows)
+    if judged:
+        _place_threshold(model, pa.concat_tables(judged))
+    return model
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0; rows without a text or a label are left out.
 
@@ -213,19 +236,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     has to fit in memory: its size follows the number of different sequences, not that
     of the texts.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    rows = rows.where("text is not null and toxic in (0, 1)")
     with shuffles_freed(labelled.sparkSession):
-        rows = staged(rows.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))))
-        judged = []
-        for half in (0, 1):
-            teacher = _learn(rows.where(F.col("half") != half))
-            if len(teacher.sequences):
-                judged.append(_levels(rows.where(F.col("half") == half), teacher))
-        model = _learn(rows)
-    if judged:
-        _place_threshold(model, pa.concat_tables(judged))
-    return model
+        rows = staged(_examples(labelled, text_col, label_col))
+    return _fit_examples(rows)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,7 +256,11 @@ def held_out(doc_id: Column) -> Column:
 def learn_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of the labelled documents that aren't held out."""
     labels = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    return fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    if labels.count() <= PORTIONS * SENT_LABELS:
+        # The texts stay where they are, which spares the disk a copy of them.
+        labels = F.broadcast(labels)
+    texts = documents.select("doc_id", "text").where(~held_out(F.col("doc_id")))
+    return _fit_examples(staged_in_portions(texts, "doc_id", lambda part: _examples(part.join(labels, "doc_id"))))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
