@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
-from lodestar.llm.tables import read_documents, staged
+from lodestar.llm.tables import read_documents, staged, staged_in_portions
 from lodestar.llm.words import hash_words, mix, segment_hashes, slices
+from lodestar.session import shuffles_freed
 
 #: Sizes of texts that are compared by the same groups differ by this factor at most.
 BAND = 1.35
@@ -275,22 +276,11 @@ def _verify(size: int, percent: int):
     return run
 
 
-def group_similar(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
-) -> DataFrame:
-    """Group texts that are linked by the Jaccard coefficient of their sets of word n-grams.
+def _linked(docs: DataFrame, own: DataFrame, size: int, percent: int) -> DataFrame:
+    """The components of linked sets, as ``node`` and ``root``: digests of sets that have a link.
 
-    size: words in an n-gram, A-Z in lower case. percent: least coefficient of a link,
-    in hundredths. Returns one row for each input row: the id, ``n_shingles`` (the
-    set's size) and ``component_id``, the smallest id that links lead to, its own
-    included. Every link counts. A text shorter than an n-gram is one n-gram as a
-    whole. Null and empty texts have an empty set and are linked with nothing. Rows
-    that repeat have equal sets and are linked. A null id is no component's smallest.
+    docs: id, text and row, a hash of both. own: the digest of each row's set.
     """
-    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    docs = docs.withColumn("row", F.xxhash64("id", "text"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    own = staged(docs.mapInArrow(_sizes(size), f"id {id_type}, row long, digest long, n long"))
     # Ranges of keys and digests cut even a key that a third of all texts have into even partitions.
     keys = docs.mapInArrow(_group_keys(size, percent), "key long, digest long")
     keys = keys.repartitionByRange("key", "digest").sortWithinPartitions("key", "digest")
@@ -306,7 +296,10 @@ def group_similar(
     # One text for each set that has a possible partner.
     wanted = members.select("digest").distinct()
     sets = staged(own.groupBy("digest").agg(F.min("row").alias("row")).join(wanted, "digest", "left_semi"))
-    texts = staged(docs.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text"))
+    # Rows with one digest here are copies of one row, so they are in the same portion.
+    texts = staged_in_portions(
+        docs.select("row", "text"), "row", lambda part: part.join(sets, "row").dropDuplicates(["digest"]).select("digest", "text")
+    )
     points = staged(texts.mapInArrow(_points(size, percent), "digest long, band int, n long, point binary"))
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -333,7 +326,27 @@ def group_similar(
     rows = rows.select("key", both.alias("parts"), "part", "digest", "n", "root", "point", "smallest")
     rows = rows.repartition("key", "parts").sortWithinPartitions("key", "parts")
     more = verified(rows.mapInArrow(_possible_pairs(percent), "a long, b long"))
-    groups = connected_components(first.union(more))
+    return connected_components(first.union(more))
+
+
+def group_similar(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """Group texts that are linked by the Jaccard coefficient of their sets of word n-grams.
+
+    size: words in an n-gram, A-Z in lower case. percent: least coefficient of a link,
+    in hundredths. Returns one row for each input row: the id, ``n_shingles`` (the
+    set's size) and ``component_id``, the smallest id that links lead to, its own
+    included. Every link counts. A text shorter than an n-gram is one n-gram as a
+    whole. Null and empty texts have an empty set and are linked with nothing. Rows
+    that repeat have equal sets and are linked. A null id is no component's smallest.
+    """
+    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("id", "text"))
+    id_type = docs.schema["id"].dataType.simpleString()
+    with shuffles_freed(documents.sparkSession):
+        own = staged(docs.mapInArrow(_sizes(size), f"id {id_type}, row long, digest long, n long"))
+        groups = _linked(docs, own, size, percent)
 
     rooted = own.where("n > 0").groupBy("digest").agg(F.min("id").alias("least")).join(groups, F.col("digest") == F.col("node"), "left")
     rooted = rooted.select("digest", "least", F.coalesce("root", "digest").alias("root"))

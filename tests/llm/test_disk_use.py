@@ -1,9 +1,17 @@
-"""Joins with whole texts give all rows, and toxicity doesn't shuffle the texts."""
+"""Joins with whole texts leave no shuffle files behind, and toxicity doesn't shuffle the texts at all."""
 
-from lodestar.llm import toxicity
+from pathlib import Path
+
+from lodestar.llm import ngram_join, toxicity
 from lodestar.llm.tables import staged_in_portions
 
 
+def shuffle_files(spark):
+    """The names of all shuffle files on this machine's disk."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {f.name for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
 def made_up_texts(spark):
     rows = [(i, " ".join(f"w{(i // 2 * 31 + k * k) % 997}" for k in range(60)), i % 5 == 0) for i in range(200)]
     return spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
@@ -16,6 +24,14 @@ def test_portions_together_give_the_whole_join(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, texts.join(labels, "doc_id").collect()))
 
 
+def test_similar_groups_leave_no_shuffle_files(spark):
+    texts = made_up_texts(spark)
+    before = shuffle_files(spark)
+    groups = ngram_join.group_similar(texts)
+    assert not shuffle_files(spark) - before
+    assert groups.select("component_id").distinct().count() == 100
+
+
 def test_labels_go_to_the_texts(spark, monkeypatch):
     texts = made_up_texts(spark)
     labels = texts.selectExpr("doc_id", "cast(toxic as int) as toxic")
